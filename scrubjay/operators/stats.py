@@ -40,25 +40,45 @@ class ModeSpec:
     strict: bool = False  # the winner must survive ``finish`` (checked by the caller)
 
 
-def mode_frame(df: DataFrame, specs: dict[str, ModeSpec], keep_raw: bool = False) -> DataFrame:
-    """One-row DataFrame with the finished mode of every spec (NULL when nobody votes).
+def vote_counts(parts: list[tuple[DataFrame, dict[str, ModeSpec]]]) -> DataFrame:
+    """(k, v, n): how many eligible rows hold each value, for every spec of every table.
 
-    With ``keep_raw`` each mode also appears unfinished as ``<name>__raw``.
+    Tables are unpivoted and unioned before one grouped count, so several
+    tables are counted in one job, their scans running side by side.
     """
+    frames = []
+    for df, specs in parts:
+        votes = F.array(*[
+            F.when(s.eligible & s.value.isNotNull(), F.struct(F.lit(n).alias("k"), s.value.cast("string").alias("v")))
+            for n, s in specs.items()
+        ])
+        frames.append(df.select(F.explode(votes).alias("kv")).where(F.col("kv").isNotNull()).select("kv.k", "kv.v"))
+    pairs = frames[0]
+    for f in frames[1:]:
+        pairs = pairs.unionByName(f)
+    return pairs.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+
+
+def modes_from_counts(counts: DataFrame, specs: dict[str, ModeSpec], keep_raw: bool = False) -> DataFrame:
+    """One-row DataFrame with the finished mode of every spec, from ``vote_counts`` output."""
     names = list(specs)
-    votes = F.array(*[
-        F.when(s.eligible & s.value.isNotNull(), F.struct(F.lit(n).alias("k"), s.value.cast("string").alias("v")))
-        for n, s in specs.items()
-    ])
-    pairs = df.select(F.explode(votes).alias("kv")).where(F.col("kv").isNotNull()).select("kv.k", "kv.v")
-    counts = pairs.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("k").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("v").alias("v"))).alias("b"))
+    best = counts.where(F.col("k").isin(names)).groupBy("k").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("v").alias("v"))).alias("b")
+    )
     # Global aggregate: always exactly one row, even on empty input.
     winners = best.agg(*[F.max(F.when(F.col("k") == F.lit(n), F.col("b.v"))).alias(n) for n in names])
     raw = [F.col(n).alias(f"{n}__raw") for n in names] if keep_raw else []
     return winners.select(*[specs[n].finish(F.col(n)).alias(n) for n in names], *raw)
 
 
+def mode_frame(df: DataFrame, specs: dict[str, ModeSpec], keep_raw: bool = False) -> DataFrame:
+    """One-row DataFrame with the finished mode of every spec (NULL when nobody votes).
+
+    With ``keep_raw`` each mode also appears unfinished as ``<name>__raw``.
+    """
+    return modes_from_counts(vote_counts([(df, specs)]), specs, keep_raw)
+
+
 def modes(df: DataFrame, specs: dict[str, ModeSpec]) -> dict[str, Any]:
     """The finished modes as Python values (one small job)."""
     row = mode_frame(df, specs).first()
@@ -116,6 +136,11 @@ def lower_median(df: DataFrame, value: Column) -> tuple[int, Any]:
     one is ranked in a single task, a large one with ``value_at_rank``.
     """
     hist = df.select(value.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    return median_of_histogram(hist)
+
+
+def median_of_histogram(hist: DataFrame) -> tuple[int, Any]:
+    """(n, lower median) of a (v, n) histogram of distinct values."""
     size = hist.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
     n = size["n"] or 0
     if n == 0:

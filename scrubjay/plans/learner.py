@@ -30,7 +30,11 @@ from scrubjay.functions.text import col, is_blank, is_null_or_blank, key_part, n
 from scrubjay.operators.constraints import key_violations
 from scrubjay.operators.joins import broadcast_if_small
 from scrubjay.operators.numbering import number_rows
-from scrubjay.operators.stats import ModeSpec, lower_median, mode_frame
+import datetime as _dt
+import re
+
+from scrubjay.operators.joins import BROADCAST_ROW_LIMIT
+from scrubjay.operators.stats import ModeSpec, lower_median, median_of_histogram, mode_frame, modes_from_counts, vote_counts
 from scrubjay.sources.tables import MASTER_SCHEMA, STAGING_SCHEMAS, LearnerSources, conform
 
 LITERAL = "literal"
@@ -449,6 +453,7 @@ class StagedLearners:
     cohorts: DataFrame
     opportunities: DataFrame
     fills: dict[str, Any] = field(default_factory=dict)
+    lookup_rows: dict[str, int] = field(default_factory=dict)  # measured sizes of the cohort and opportunity stages
 
     def as_tables(self) -> dict[str, DataFrame]:
         return {
@@ -488,41 +493,124 @@ def learner_problems(src: LearnerSources, staged: StagedLearners, profile: str =
 
 def validate_learners(src: LearnerSources, staged: StagedLearners, profile: str = LITERAL) -> None:
     """Raise ``ValidationError`` if any stage would fail; nothing is written either way."""
-    bad = [r for r in learner_problems(src, staged, profile).collect() if r["n"]]
-    if bad:
-        by_table: dict[str, dict[str, int]] = {}
-        for r in bad:
-            by_table.setdefault(r["table_name"], {})[r["check"]] = r["n"]
-        table = sorted(by_table)[0]
-        problems = {f"{t}.{k}": v for t, checks in by_table.items() for k, v in checks.items()}
-        raise ValidationError(table, problems)
+    _raise_problems([r for r in learner_problems(src, staged, profile).collect() if r["n"]])
+
+
+def _day_month_year_days(text: str | None) -> int | None:
+    """Days since 1970-01-01 of ``dd-MM-yyyy`` text (surrounding spaces allowed), else None."""
+    if text is None or not re.fullmatch(r"[0-9]{2}-[0-9]{2}-[0-9]{4}", text.strip(" ")):
+        return None
+    d, m, y = (int(x) for x in text.strip(" ").split("-"))
+    try:
+        return (_dt.date(y, m, d) - _dt.date(1970, 1, 1)).days
+    except ValueError:
+        return None
+
+
+def _stage_all_corrected(src: LearnerSources, validate: bool) -> StagedLearners:
+    af = account_fills(src.accounts, CORRECTED)
+    pf = profile_fills(src.profiles, CORRECTED)
+    lf = application_fills(src.applications, CORRECTED)
+    of = opportunity_fills(src.opportunities, CORRECTED)
+    staged = StagedLearners(
+        accounts=stage_accounts(src.accounts, af, CORRECTED),
+        profiles=stage_profiles(src.profiles, pf, CORRECTED),
+        applications=stage_applications(src.applications, lf, CORRECTED),
+        cohorts=stage_cohorts(src.cohorts, CORRECTED),
+        opportunities=stage_opportunities(src.opportunities, of, CORRECTED),
+        fills={"accounts": af, "profiles": pf, "applications": lf, "opportunities": of},
+    )
+    if validate:
+        validate_learners(src, staged, CORRECTED)
+    return staged
 
 
 def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True) -> StagedLearners:
-    """Compute the fills and the five lazy staged tables, optionally validating them."""
+    """Compute the fills and the five lazy staged tables, validating them unless told not to.
+
+    The literal profile needs three small jobs however many statistics there
+    are: one grouped count of every vote of the three learner tables (their
+    scans run side by side), one ranking of the birthdate histogram, and one
+    job for all value and key checks, the latest application date and the
+    sizes of the two lookup tables.
+    """
     _check_profile(profile)
-    af = account_fills(src.accounts, profile)
-    pf = profile_fills(src.profiles, profile)
-    lf = application_fills(src.applications, profile)
-    of = opportunity_fills(src.opportunities, profile) if profile == CORRECTED else None
+    if profile == CORRECTED:
+        return _stage_all_corrected(src, validate)
+    acc_specs, prof_specs, app_specs = account_mode_specs(), profile_mode_specs(), application_mode_specs()
+    hist = {"birthdate__hist": ModeSpec(col("birthdate"), col("birthdate").isNotNull())}
+    counts = vote_counts([
+        (src.accounts, {**acc_specs, **hist}), (src.profiles, prof_specs), (src.applications, app_specs),
+    ]).persist()
+    try:
+        specs = {**acc_specs, **prof_specs, **app_specs}
+        row = modes_from_counts(counts, specs, keep_raw=True).first().asDict()
+        n_dates, median_text = median_of_histogram(counts.where(F.col("k") == "birthdate__hist").select("v", "n"))
+    finally:
+        counts.unpersist()
+    tables = {**{k: "cognito_raw" for k in acc_specs}, **{k: "user_data" for k in prof_specs},
+              **{k: "learner_opportunity_raw" for k in app_specs}}
+    for name, spec in specs.items():
+        if spec.strict and row[f"{name}__raw"] is not None and row[name] is None:
+            raise ValidationError(tables[name], {f"{name}_unparseable": 1})
+    median_days = _day_month_year_days(median_text)
+    if median_text is not None and median_days is None:
+        raise ValidationError("cognito_raw", {"birthdate_median_unparseable": 1})
+
+    af = AccountFills(row["gender_mode"], row["city_mode"], row["zip_mode"], row["state_mode"],
+                      median_days, median_text, n_dates)
+    pf = ProfileFills(row["degree_mode"], row["institution_mode"], row["major_mode"])
     staged = StagedLearners(
-        accounts=stage_accounts(src.accounts, af, profile),
-        profiles=stage_profiles(src.profiles, pf, profile),
-        applications=stage_applications(src.applications, lf, profile),
-        cohorts=stage_cohorts(src.cohorts, profile),
-        opportunities=stage_opportunities(src.opportunities, of, profile),
-        fills={"accounts": af, "profiles": pf, "applications": lf, "opportunities": of},
+        accounts=stage_accounts(src.accounts, af),
+        profiles=stage_profiles(src.profiles, pf),
+        applications=None,
+        cohorts=stage_cohorts(src.cohorts),
+        opportunities=stage_opportunities(src.opportunities),
     )
+    stats = src.applications.agg(
+        F.max(F.when(_apply_date_present(), F.unix_micros(P.instant("apply_date")))).cast("long").alias("n")
+    ).select(F.lit("learner_opportunity_raw").alias("table_name"), F.lit("latest_apply_micros").alias("check"), "n")
+    sizes = [
+        staged.cohorts.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("cohort_raw").alias("table_name"), F.lit("rows").alias("check"), "n"),
+        staged.opportunities.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("opportunity_data").alias("table_name"), F.lit("rows").alias("check"), "n"),
+    ]
+    job = stats.unionByName(sizes[0]).unionByName(sizes[1])
     if validate:
-        validate_learners(src, staged, profile)
+        job = job.unionByName(learner_problems(src, staged, LITERAL))
+    results = job.collect()
+    values = {(r["table_name"], r["check"]): r["n"] for r in results}
+    if validate:
+        _raise_problems([r for r in results if r["check"].startswith("bad_") and r["n"]])
+    lf = ApplicationFills(row["cohort_mode"], row["status_mode"], values[("learner_opportunity_raw", "latest_apply_micros")])
+    staged.applications = stage_applications(src.applications, lf)
+    staged.fills = {"accounts": af, "profiles": pf, "applications": lf, "opportunities": None}
+    staged.lookup_rows = {"cohorts": values[("cohort_raw", "rows")], "opportunities": values[("opportunity_data", "rows")]}
     return staged
 
 
+def _raise_problems(bad: list) -> None:
+    if bad:
+        by_table: dict[str, dict[str, int]] = {}
+        for r in bad:
+            by_table.setdefault(r["table_name"], {})[r["check"]] = r["n"]
+        table = sorted(by_table)[0]
+        raise ValidationError(table, {f"{t}.{k}": v for t, checks in by_table.items() for k, v in checks.items()})
+
+
 # --------------------------------------------------------------------------- master
 
 MASTER_COLUMNS = [f.name for f in MASTER_SCHEMA.fields]
 
 
+def _lookup(df: DataFrame, rows: int | None) -> DataFrame:
+    """Broadcast a lookup table whose row count is known to be small; measure it when unknown."""
+    if rows is None:
+        return broadcast_if_small(df)
+    return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
+
+
 def join_master(staged: StagedLearners) -> DataFrame:
     """The master rows without ``index_no``: one per application matching all four dimensions.
 
@@ -539,8 +627,8 @@ def join_master(staged: StagedLearners) -> DataFrame:
     c = staged.cohorts.select("cohort_code", "start_date", "end_date", "size")
     o = staged.opportunities.select("opportunity_id", "opportunity_name", "category")
     facts = (
-        lo.join(broadcast_if_small(c), lo["assigned_cohort"] == c["cohort_code"])
-        .join(broadcast_if_small(o), lo["opportunity_key"] == o["opportunity_id"])
+        lo.join(_lookup(c, staged.lookup_rows.get("cohorts")), lo["assigned_cohort"] == c["cohort_code"])
+        .join(_lookup(o, staged.lookup_rows.get("opportunities")), lo["opportunity_key"] == o["opportunity_id"])
     )
     learners = p.join(a, p["learner_id"] == a["user_id"])
     joined = facts.join(learners, facts["enrollment_id"] == learners["user_id"])

@@ -105,15 +105,28 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer input partitions than the session has cores.
+
+    A small table in one or two Parquet row groups is otherwise cleaned by one
+    or two tasks.  A large table already has many input splits and is
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw learner table with every column as text."""
-    df = spark.read.parquet(table_path(root, name))
+    df = spread(spark.read.parquet(table_path(root, name)))
     return df.select([F.col(c).cast(S).alias(c) for c in RAW_TEXT_COLUMNS[name]])
 
 
 def read_campaigns(spark: SparkSession, root: str, name: str = "marketing_campaigns") -> DataFrame:
     """Read the campaign report with its typed schema."""
-    return conform(spark.read.parquet(table_path(root, name)), CAMPAIGN_SCHEMA)
+    return conform(spread(spark.read.parquet(table_path(root, name))), CAMPAIGN_SCHEMA)
 
 
 class LearnerSources:
