@@ -130,14 +130,17 @@ def read_campaigns(spark: SparkSession, root: str, name: str = "marketing_campai
 
 
 class LearnerSources:
-    """The five raw learner tables of one table folder, read lazily."""
+    """The five raw learner tables of one table folder, each planned once and read lazily."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_text_table(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_text_table(self.spark, self.root, name)
+        return self._frames[name]
 
     @property
     def accounts(self) -> DataFrame:
