@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.errors import ValidationError
 from scrubjay.functions import parse as P
-from scrubjay.functions.text import col, is_blank, is_null_or_blank, key_part, null_or_marker, nullif, trim, ut
+from scrubjay.functions.text import col, is_null_or_blank, key_part, null_or_marker, nullif, trim, ut
 from scrubjay.operators.constraints import key_violations
 from scrubjay.operators.joins import broadcast_if_small
 from scrubjay.operators.numbering import number_rows
@@ -73,12 +73,6 @@ def _ts_lit(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros)) if micros is not None else F.lit(None).cast("timestamp")
 
 
-def _raise_if(table: str, problems: dict[str, int]) -> None:
-    bad = {k: v for k, v in problems.items() if v}
-    if bad:
-        raise ValidationError(table, bad)
-
-
 # --------------------------------------------------------------------------- accounts
 
 ACCOUNT_MISSING_TOKENS = ("NULL", "", "null")

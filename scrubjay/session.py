@@ -8,7 +8,6 @@ no such folder gets a fresh one under the system temp directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,12 +69,3 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that must use the local filesystem."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
