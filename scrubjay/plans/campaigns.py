@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from scrubjay.errors import ValidationError
 from scrubjay.functions.text import title_case
 from scrubjay.operators.constraints import length_violations
-from scrubjay.operators.stats import ModeSpec, mode_frame, rounded_means
+from scrubjay.operators.stats import round_half_away
 from scrubjay.sources.tables import CAMPAIGN_COLUMNS, CAMPAIGN_SCHEMA, CAMPAIGN_TEXT_COLUMNS, conform
 
 # Text columns of the campaign table hold at most this many characters.
@@ -33,24 +34,66 @@ class CampaignFills:
     cpc_fill: Decimal | None
 
 
-def campaign_fills(raw: DataFrame) -> CampaignFills:
-    """The name mode and rounded means, over every raw row."""
-    spec = {"campaign_name_mode": ModeSpec(F.col("campaign_name"), F.col("campaign_name").isNotNull())}
-    name = mode_frame(raw, spec).first()["campaign_name_mode"]
-    means = rounded_means(raw, {
-        "clicks": ("outbound_clicks", 0),
-        "views": ("landing_page_views", 0),
-        "cpc": ("cpc_cost_per_link_click", 2),
-    })
-    clicks, views = means["clicks"], means["views"]
+MEAN_COLUMNS = {"clicks": ("outbound_clicks", 0), "views": ("landing_page_views", 0), "cpc": ("cpc_cost_per_link_click", 2)}
+PARTS_SCHEMA = "kind string, value string, n bigint, s decimal(38,10)"
+
+
+def campaign_fill_parts(raw: DataFrame) -> DataFrame:
+    """Mergeable pieces of the fill values: name counts, and sum and count per averaged column.
+
+    Parts of disjoint sets of rows (for example, stream micro-batches) add up
+    to the parts of their union, so fills over a growing input never need the
+    old rows again.  Counts are combined map-side before the shuffle.
+    """
+    names = raw.where(F.col("campaign_name").isNotNull()).groupBy(F.col("campaign_name").alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(F.lit("name").alias("kind"), "value", "n", F.lit(None).cast("decimal(38,10)").alias("s"))
+    sums = raw.agg(*[
+        F.struct(F.count(F.col(c)).alias("n"), F.sum(F.col(c).cast("decimal(38,10)")).alias("s")).alias(k)
+        for k, (c, _) in MEAN_COLUMNS.items()
+    ])
+    means = sums.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.lit(None).cast("string").alias("value"),
+                 F.col(f"{k}.n").alias("n"), F.col(f"{k}.s").alias("s"))
+        for k in MEAN_COLUMNS
+    ])).alias("p")).select("p.*")
+    return names.unionByName(means)
+
+
+def fills_from_parts(parts: DataFrame) -> CampaignFills:
+    """Combine fill parts (of any number of disjoint row sets) into the fill values."""
+    names = parts.where(F.col("kind") == "name").groupBy("value").agg(F.sum("n").alias("n"))
+    best = names.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("b")).select(
+        F.lit("name_mode").alias("kind"), F.col("b.v").alias("value"), F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("decimal(38,10)").alias("s"))
+    sums = parts.where(F.col("kind") != "name").groupBy("kind").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("s").cast("decimal(38,10)").alias("s")
+    ).select("kind", F.lit(None).cast("string").alias("value"), "n", "s")
+    rows = {r["kind"]: r for r in best.unionByName(sums).collect()}
+    means = {}
+    for k, (_, places) in MEAN_COLUMNS.items():
+        r = rows.get(k)
+        means[k] = None if r is None or not r["n"] else round_half_away(Fraction(r["s"]) / r["n"], places)
+    name = rows["name_mode"]["value"] if "name_mode" in rows else None
     return CampaignFills(
         name,
-        None if clicks is None else int(clicks),
-        None if views is None else int(views),
+        None if means["clicks"] is None else int(means["clicks"]),
+        None if means["views"] is None else int(means["views"]),
         means["cpc"],
     )
 
 
+def campaign_fills(raw: DataFrame) -> CampaignFills:
+    """The name mode and exact rounded means over every raw row, duplicates included."""
+    return fills_from_parts(campaign_fill_parts(raw))
+
+
+def needs_fill() -> Column:
+    """Rows whose cleaned form depends on the fill values."""
+    return (F.col("campaign_name").isNull() | F.col("outbound_clicks").isNull()
+            | F.col("landing_page_views").isNull() | F.col("cpc_cost_per_link_click").isNull())
+
+
 def _fill(c: str, value, dtype: str) -> Column:
     lit = F.lit(None).cast(dtype) if value is None else F.lit(str(value) if isinstance(value, Decimal) else value).cast(dtype)
     return F.coalesce(F.col(c), lit)

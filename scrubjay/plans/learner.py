@@ -274,6 +274,35 @@ def application_fills(raw: DataFrame, profile: str = LITERAL) -> ApplicationFill
     return ApplicationFills(m["cohort_mode"], m["status_mode"], latest)
 
 
+def application_fill_parts(raw: DataFrame) -> DataFrame:
+    """Mergeable pieces of the application fills: cohort and status vote counts and the latest instant.
+
+    Parts of disjoint row sets (stream micro-batches) add up to the parts of
+    their union; ``application_fills_from_parts`` combines them.
+    """
+    specs = application_mode_specs(LITERAL)
+    votes = vote_counts([(raw, specs)]).select(F.col("k").alias("kind"), F.col("v").alias("value"), "n")
+    latest = raw.agg(F.max(F.when(_apply_date_present(), F.unix_micros(P.instant("apply_date")))).cast("long").alias("n"))
+    return votes.unionByName(latest.select(F.lit("latest").alias("kind"), F.lit(None).cast("string").alias("value"), "n"))
+
+
+def application_fills_from_parts(parts: DataFrame) -> ApplicationFills:
+    specs = application_mode_specs(LITERAL)
+    counts = parts.where(F.col("kind") != "latest").groupBy(F.col("kind").alias("k"), F.col("value").alias("v")).agg(
+        F.sum("n").alias("n"))
+    row = modes_from_counts(counts, specs, keep_raw=True).first().asDict()
+    for name, spec in specs.items():
+        if spec.strict and row[f"{name}__raw"] is not None and row[name] is None:
+            raise ValidationError("learner_opportunity_raw", {f"{name}_unparseable": 1})
+    latest = parts.where(F.col("kind") == "latest").agg(F.max("n").alias("n")).first()["n"]
+    return ApplicationFills(row["cohort_mode"], row["status_mode"], latest)
+
+
+def application_needs_fill() -> Column:
+    """Kept rows whose staged form depends on the fill values."""
+    return is_null_or_blank("assigned_cohort") | ~_apply_date_present() | _status_missing(LITERAL)
+
+
 def application_keep(profile: str = LITERAL) -> Column:
     """Rows are dropped only when all five fields are missing."""
     if profile == LITERAL:
@@ -584,6 +613,11 @@ def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True
     return staged
 
 
+def raise_problems_of(problems: DataFrame) -> None:
+    """Raise ``ValidationError`` if any (table_name, check, n) row of ``problems`` has n > 0."""
+    _raise_problems([r for r in problems.collect() if r["n"]])
+
+
 def _raise_problems(bad: list) -> None:
     if bad:
         by_table: dict[str, dict[str, int]] = {}
