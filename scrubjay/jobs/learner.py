@@ -98,9 +98,14 @@ def refresh_learner_tables(spark: SparkSession, root: str, target: str, profile:
     refresh leaves every previous table untouched.
     """
     staged = L.stage_all(_sources(spark, root), profile)
-    tables = dict(staged.as_tables())
-    tables["master_table"] = L.build_master(staged)
-    return replace_all(tables, target)
+    # Materialise the staged tables once; the master is joined from these copies.
+    fixed = L.StagedLearners(
+        *[df.checkpoint(eager=True) for df in staged.as_tables().values()],
+        fills=staged.fills, lookup_rows=staged.lookup_rows,
+    )
+    tables = dict(fixed.as_tables())
+    tables["master_table"] = L.build_master(fixed)
+    return replace_all(tables, target, materialized=frozenset(tables))
 
 
 def refresh_master(spark: SparkSession, root: str) -> DataFrame:

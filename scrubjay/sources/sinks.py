@@ -28,14 +28,16 @@ def write_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace_all(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+def replace_all(tables: dict[str, DataFrame], root: str, materialized: frozenset[str] = frozenset()) -> dict[str, str]:
     """Materialise every table, then overwrite each one; returns the written paths.
 
-    Nothing is written unless all tables were computed successfully.  A crash
-    during the final writes can leave some tables refreshed and others not;
-    rerunning the refresh replaces all of them again.
+    Tables named in ``materialized`` are already cheap to recompute from a
+    checkpoint and are not checkpointed again.  Nothing is written unless
+    all tables were computed successfully.  A crash during the final writes
+    can leave some tables refreshed and others not; rerunning the refresh
+    replaces all of them again.
     """
-    fixed = {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    fixed = {name: df if name in materialized else df.checkpoint(eager=True) for name, df in tables.items()}
     paths = {}
     for name, df in fixed.items():
         paths[name] = table_dir(root, name)
