@@ -143,12 +143,17 @@ def median_of_histogram(hist: DataFrame) -> tuple[int, Any]:
     """(n, lower median) of a (v, n) histogram of distinct values."""
     size = hist.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
     n = size["n"] or 0
-    if n == 0:
-        return 0, None
-    rank = (n + 1) // 2
-    if size["distinct"] <= SMALL_HISTOGRAM:
-        return n, _rank_in_one_task(hist, rank)
-    return n, value_at_rank(hist, "v", "n", rank)
+    return n, median_at(hist, n, size["distinct"])
+
+
+def median_at(hist: DataFrame, total: int, distinct: int) -> Any:
+    """Lower median of a (v, n) histogram whose total count and number of values are known."""
+    if not total:
+        return None
+    rank = (total + 1) // 2
+    if distinct <= SMALL_HISTOGRAM:
+        return _rank_in_one_task(hist, rank)
+    return value_at_rank(hist, "v", "n", rank)
 
 
 def round_half_away(q: Fraction, places: int) -> Decimal:

@@ -34,7 +34,9 @@ import datetime as _dt
 import re
 
 from scrubjay.operators.joins import BROADCAST_ROW_LIMIT
-from scrubjay.operators.stats import ModeSpec, lower_median, median_of_histogram, mode_frame, modes_from_counts, vote_counts
+from scrubjay.operators.stats import (
+    ModeSpec, lower_median, median_at, mode_frame, modes_from_counts, vote_counts,
+)
 from scrubjay.sources.tables import MASTER_SCHEMA, STAGING_SCHEMAS, LearnerSources, conform
 
 LITERAL = "literal"
@@ -548,29 +550,76 @@ def _stage_all_corrected(src: LearnerSources, validate: bool) -> StagedLearners:
     return staged
 
 
+NO_ACCOUNT_FILLS = AccountFills(None, None, None, None, None)
+NO_PROFILE_FILLS = ProfileFills(None, None, None)
+
+
+def _kv(table: str, check: str, n: Column | None = None, v: Column | None = None) -> list[Column]:
+    return [F.lit(table).alias("table_name"), F.lit(check).alias("check"),
+            (n if n is not None else F.lit(None)).cast("long").alias("n"),
+            (v if v is not None else F.lit(None)).cast("string").alias("v")]
+
+
 def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True) -> StagedLearners:
     """Compute the fills and the five lazy staged tables, validating them unless told not to.
 
-    The literal profile needs three small jobs however many statistics there
-    are: one grouped count of every vote of the three learner tables (their
-    scans run side by side), one ranking of the birthdate histogram, and one
-    job for all value and key checks, the latest application date and the
-    sizes of the two lookup tables.
+    The literal profile needs two small jobs however many statistics there
+    are.  The first counts every vote of the three learner tables (their scans
+    run side by side) and, in the same job, evaluates all value and key
+    checks, the latest application date, the size of the birthdate histogram
+    and of the two lookup tables: none of these depends on a fill value.  The
+    second ranks the birthdate histogram.
     """
     _check_profile(profile)
     if profile == CORRECTED:
         return _stage_all_corrected(src, validate)
     acc_specs, prof_specs, app_specs = account_mode_specs(), profile_mode_specs(), application_mode_specs()
-    hist = {"birthdate__hist": ModeSpec(col("birthdate"), col("birthdate").isNotNull())}
+    specs = {**acc_specs, **prof_specs, **app_specs}
+    hist_key = "birthdate__hist"
     counts = vote_counts([
-        (src.accounts, {**acc_specs, **hist}), (src.profiles, prof_specs), (src.applications, app_specs),
+        (src.accounts, {**acc_specs, hist_key: ModeSpec(col("birthdate"), col("birthdate").isNotNull())}),
+        (src.profiles, prof_specs), (src.applications, app_specs),
     ]).persist()
     try:
-        specs = {**acc_specs, **prof_specs, **app_specs}
-        row = modes_from_counts(counts, specs, keep_raw=True).first().asDict()
-        n_dates, median_text = median_of_histogram(counts.where(F.col("k") == "birthdate__hist").select("v", "n"))
+        winners = modes_from_counts(counts, specs, keep_raw=True)
+        names = list(specs) + [f"{n}__raw" for n in specs]
+        parts = [
+            winners.select(F.explode(F.array(*[F.struct(*_kv("modes", n, v=F.col(n))) for n in names])).alias("r"))
+            .select("r.*"),
+            counts.where(F.col("k") == hist_key).agg(F.sum("n").alias("t"), F.count(F.lit(1)).alias("d")).select(
+                F.explode(F.array(F.struct(*_kv("cognito_raw", "hist_total", n=F.col("t"))),
+                                  F.struct(*_kv("cognito_raw", "hist_distinct", n=F.col("d"))))).alias("r"))
+            .select("r.*"),
+            src.applications.agg(
+                F.max(F.when(_apply_date_present(), F.unix_micros(P.instant("apply_date")))).alias("m")
+            ).select(*_kv("learner_opportunity_raw", "latest_apply_micros", n=F.col("m"))),
+        ]
+        # Key columns and raw-value checks never depend on fills, so they are checked now.
+        key_view = StagedLearners(
+            accounts=stage_accounts(src.accounts, NO_ACCOUNT_FILLS),
+            profiles=stage_profiles(src.profiles, NO_PROFILE_FILLS),
+            applications=None,
+            cohorts=stage_cohorts(src.cohorts),
+            opportunities=stage_opportunities(src.opportunities),
+        )
+        for table, df in (("cohort_raw", key_view.cohorts), ("opportunity_data", key_view.opportunities)):
+            parts.append(df.agg(F.count(F.lit(1)).alias("c")).select(*_kv(table, "rows", n=F.col("c"))))
+        if validate:
+            problems = learner_problems(src, key_view, LITERAL)
+            parts.append(problems.select("table_name", "check", F.col("n").cast("long"), F.lit(None).cast("string").alias("v")))
+        job = parts[0]
+        for p in parts[1:]:
+            job = job.unionByName(p)
+        results = job.collect()
+        values = {(r["table_name"], r["check"]): (r["n"], r["v"]) for r in results}
+        if validate:
+            _raise_problems([r for r in results if r["check"].startswith("bad_") and r["n"]])
+        total, distinct = values[("cognito_raw", "hist_total")][0] or 0, values[("cognito_raw", "hist_distinct")][0] or 0
+        median_text = median_at(counts.where(F.col("k") == hist_key).select("v", "n"), total, distinct)
     finally:
         counts.unpersist()
+
+    row = {n: values[("modes", n)][1] for n in names}
     tables = {**{k: "cognito_raw" for k in acc_specs}, **{k: "user_data" for k in prof_specs},
               **{k: "learner_opportunity_raw" for k in app_specs}}
     for name, spec in specs.items():
@@ -580,37 +629,24 @@ def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True
     if median_text is not None and median_days is None:
         raise ValidationError("cognito_raw", {"birthdate_median_unparseable": 1})
 
-    af = AccountFills(row["gender_mode"], row["city_mode"], row["zip_mode"], row["state_mode"],
-                      median_days, median_text, n_dates)
+    def as_int(v: str | None) -> int | None:
+        return None if v is None else int(v)
+
+    af = AccountFills(row["gender_mode"], row["city_mode"], as_int(row["zip_mode"]), row["state_mode"],
+                      median_days, median_text, total)
     pf = ProfileFills(row["degree_mode"], row["institution_mode"], row["major_mode"])
-    staged = StagedLearners(
+    lf = ApplicationFills(row["cohort_mode"], as_int(row["status_mode"]),
+                          values[("learner_opportunity_raw", "latest_apply_micros")][0])
+    return StagedLearners(
         accounts=stage_accounts(src.accounts, af),
         profiles=stage_profiles(src.profiles, pf),
-        applications=None,
-        cohorts=stage_cohorts(src.cohorts),
-        opportunities=stage_opportunities(src.opportunities),
+        applications=stage_applications(src.applications, lf),
+        cohorts=key_view.cohorts,
+        opportunities=key_view.opportunities,
+        fills={"accounts": af, "profiles": pf, "applications": lf, "opportunities": None},
+        lookup_rows={"cohorts": values[("cohort_raw", "rows")][0],
+                     "opportunities": values[("opportunity_data", "rows")][0]},
     )
-    stats = src.applications.agg(
-        F.max(F.when(_apply_date_present(), F.unix_micros(P.instant("apply_date")))).cast("long").alias("n")
-    ).select(F.lit("learner_opportunity_raw").alias("table_name"), F.lit("latest_apply_micros").alias("check"), "n")
-    sizes = [
-        staged.cohorts.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("cohort_raw").alias("table_name"), F.lit("rows").alias("check"), "n"),
-        staged.opportunities.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("opportunity_data").alias("table_name"), F.lit("rows").alias("check"), "n"),
-    ]
-    job = stats.unionByName(sizes[0]).unionByName(sizes[1])
-    if validate:
-        job = job.unionByName(learner_problems(src, staged, LITERAL))
-    results = job.collect()
-    values = {(r["table_name"], r["check"]): r["n"] for r in results}
-    if validate:
-        _raise_problems([r for r in results if r["check"].startswith("bad_") and r["n"]])
-    lf = ApplicationFills(row["cohort_mode"], row["status_mode"], values[("learner_opportunity_raw", "latest_apply_micros")])
-    staged.applications = stage_applications(src.applications, lf)
-    staged.fills = {"accounts": af, "profiles": pf, "applications": lf, "opportunities": None}
-    staged.lookup_rows = {"cohorts": values[("cohort_raw", "rows")], "opportunities": values[("opportunity_data", "rows")]}
-    return staged
 
 
 def raise_problems_of(problems: DataFrame) -> None:
