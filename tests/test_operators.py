@@ -77,3 +77,10 @@ def test_drill_down_levels_and_real_nulls(spark):
         (1, "a", None): 3, (1, "b", None): 7,
         (0, None, None): 10,
     }
+
+
+def test_drill_down_with_filter(spark):
+    df = spark.createDataFrame([("a", "x", 1), ("b", "y", 3)], "g string, h string, v int")
+    out = {(r.level, r.g, r.h): r.total
+           for r in drill_down(df, ["g", "h"], [F.sum("v").alias("total")], where=F.col("g") == "b").collect()}
+    assert out == {(2, "b", "y"): 3, (1, "b", None): 3, (0, None, None): 3}
