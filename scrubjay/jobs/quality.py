@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.functions import parse as P
 from scrubjay.jobs.campaigns import raw_campaigns
-from scrubjay.jobs.learner import _sources, stage_applications, staged_learners
+from scrubjay.jobs.learner import _sources, stage_accounts, stage_applications, stage_profiles, staged_learners
 from scrubjay.operators.stats import lower_median
 from scrubjay.plans import learner as L
 from scrubjay.plans import quality as Q
@@ -52,7 +52,8 @@ def master_join_losses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_profile_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return Q.account_profile_coverage(staged_learners(spark, root))
+    """Uses only the account and profile stages, so only their checks can stop it."""
+    return Q.account_profile_coverage(stage_accounts(spark, root), stage_profiles(spark, root))
 
 
 def orphan_application_keys(spark: SparkSession, root: str) -> DataFrame:

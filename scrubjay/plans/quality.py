@@ -140,9 +140,9 @@ def master_join_losses(staged: L.StagedLearners) -> DataFrame:
     )
 
 
-def account_profile_coverage(staged: L.StagedLearners) -> DataFrame:
-    accounts = staged.accounts.select("user_id")
-    profiles = staged.profiles.select("learner_id")
+def account_profile_coverage(staged_accounts: DataFrame, staged_profiles: DataFrame) -> DataFrame:
+    accounts = staged_accounts.select("user_id")
+    profiles = staged_profiles.select("learner_id")
     matched = accounts.join(profiles, accounts["user_id"] == profiles["learner_id"], "left_semi")
     counts = _union([
         accounts.agg(F.lit("accounts").alias("k"), F.count(F.lit(1)).alias("n")),
