@@ -26,27 +26,11 @@ def ut(c: str | Column) -> Column:
     return F.upper(F.trim(col(c)))
 
 
-def is_blank(c: str | Column) -> Column:
-    """Non-NULL text that is empty after trimming (NULL stays NULL)."""
-    return F.trim(col(c)) == F.lit("")
-
-
 def is_null_or_blank(c: str | Column) -> Column:
     x = col(c)
     return x.isNull() | (F.trim(x) == F.lit(""))
 
 
-def trimmed_in(c: str | Column, tokens: Iterable[str]) -> Column:
-    """NULL, or trimmed text equal to one of ``tokens`` (exact case)."""
-    x = col(c)
-    return x.isNull() | F.trim(x).isin(list(tokens))
-
-
-def is_null_marker(c: str | Column) -> Column:
-    """Non-NULL text whose trimmed, lower-cased form is ``null``."""
-    return F.lower(F.trim(col(c))) == F.lit("null")
-
-
 def null_or_marker(c: str | Column) -> Column:
     """NULL, or any case of the ``null`` marker after trimming."""
     x = col(c)

@@ -29,8 +29,6 @@ RAW_TEXT_COLUMNS: dict[str, list[str]] = {
     ],
 }
 
-LEARNER_TABLES = list(RAW_TEXT_COLUMNS)
-
 MONEY = T.DecimalType(28, 10)
 
 # The campaign report and the campaign target share this schema.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scrubjay.functions.text import title_case
 from scrubjay.operators.drilldown import drill_down
 from scrubjay.operators.numbering import number_rows
-from scrubjay.operators.stats import lower_median, round_half_away, value_at_rank
+from scrubjay.operators.stats import lower_median, round_half_away, rounded_means, value_at_rank
 
 
 def test_number_rows_is_one_to_n(spark):
@@ -84,3 +84,13 @@ def test_drill_down_with_filter(spark):
     out = {(r.level, r.g, r.h): r.total
            for r in drill_down(df, ["g", "h"], [F.sum("v").alias("total")], where=F.col("g") == "b").collect()}
     assert out == {(2, "b", "y"): 3, (1, "b", None): 3, (0, None, None): 3}
+
+
+def test_rounded_means_are_exact(spark):
+    df = spark.createDataFrame([(1, "0.10"), (2, "0.15"), (None, None), (2, "0.125")], "a int, b string").selectExpr(
+        "a", "cast(b as decimal(28,10)) as b")
+    got = rounded_means(df, {"a": ("a", 0), "b": ("b", 2), "none": ("a", 0)})
+    assert got["a"] == Decimal(2)  # 5/3 rounds to 2
+    assert got["b"] == Decimal("0.13")  # 0.375/3 = 0.125 exactly: half rounds up
+    empty = rounded_means(df.where("a > 10"), {"a": ("a", 0)})
+    assert empty["a"] is None
