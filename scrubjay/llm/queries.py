@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.llm import quality_ledger
+from scrubjay.llm import near_duplicates, quality_ledger
 from scrubjay.session import prepare
 
 
@@ -28,3 +28,9 @@ def quality_rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
         (~base_failed & quality_ledger.passes(policy)).alias("kept"),
         "failures",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of near duplicates it belongs to; the smallest id of a class is kept."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
