@@ -13,6 +13,7 @@ points later than the expected end of the signature are never drawn.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the threshold shares no band with a chance of (1 - 0.8**5)**25, or 0.00005.
 BANDS, ROWS = 25, 5
+#: Texts on each side of a block of signature comparisons.
+TILE = 1000
 
 _HASH_BITS = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -80,21 +83,24 @@ def bag_signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_
     return signature.reshape(n_texts, size)
 
 
-def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = ROWS) -> pa.Array:
-    """``bands`` fingerprints for each text; none for a text with fewer words than a shingle."""
-    out = []
+def signatures(texts: pa.Array, bands: int = BANDS, rows: int = ROWS) -> pa.Array:
+    """For each text its band ``keys`` and 16 bits of each component (``marks``); NULLs for a text shorter than a shingle."""
+    keys, marks = [], []
     for part in text_slices(texts):
         bags = _bags(split_words(part))
         n = len(part)
-        times = bag_signatures(*bags, n, bands * rows).view(np.uint64).reshape(n, bands, rows)
+        times = bag_signatures(*bags, n, bands * rows).view(np.uint64)
         key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (n, bands)).copy()
         for r in range(rows):
-            key = mix(key * _STEP + times[:, :, r])
-        counts = np.where(np.bincount(bags[0], minlength=n) > 0, bands, 0)
-        out.append((counts, key[counts > 0].ravel()))
-    counts = np.concatenate([c for c, _ in out]) if out else np.zeros(0, np.int64)
-    keys = np.concatenate([k for _, k in out]) if out else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(keys.view(np.int64)))
+            key = mix(key * _STEP + times[:, r::rows])
+        short = np.bincount(bags[0], minlength=n) == 0
+        keys.append(pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * bands, pa.int32()), pa.array(key.view(np.int64).ravel()), mask=pa.array(short)))
+        width = 2 * bands * rows
+        bits = (mix(times) >> np.uint64(48)).astype(np.uint16).tobytes()
+        marks.append(pa.array([None if short[i] else bits[i * width : (i + 1) * width] for i in range(n)], pa.binary()))
+    kinds = (pa.list_(pa.int64()), pa.binary())
+    columns = [pa.chunked_array(c, kind).combine_chunks() for c, kind in zip((keys, marks), kinds, strict=True)]
+    return pa.StructArray.from_arrays(columns, names=["keys", "marks"])
 
 
 def multiset_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -123,10 +129,10 @@ def _bags_of_each(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _signature_column(text: Column) -> Column:
-    def keys(texts: pa.Array) -> pa.Array:
-        return band_keys(texts)
+    def signed(texts: pa.Array) -> pa.Array:
+        return signatures(texts)
 
-    return F.arrow_udf(keys, "array<bigint>")(text)
+    return F.arrow_udf(signed, "struct<keys:array<bigint>,marks:binary>").asNondeterministic()(text)
 
 
 def _similarity_column(left: Column, right: Column) -> Column:
@@ -148,7 +154,7 @@ def _with_leaders(buckets: DataFrame) -> DataFrame:
     """Each bucket member beside the member with the most bucket mates: edited copies lie closer to their origin than to each other."""
     central = F.struct(F.col("mates"), F.struct("id").alias("id"))
     leaders = buckets.groupBy("key").agg(F.max(central)["id"]["id"].alias("leader"))
-    return buckets.join(leaders, "key").filter("id != leader")
+    return buckets.join(leaders, "key").filter("id != leader").select("id", "leader").distinct()
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -160,24 +166,56 @@ def _compared(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
     return both.select("id", "leader", (_similarity_column(F.col("left"), F.col("right")) >= similarity).alias("alike"))
 
 
-def _links(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame | None:
-    """Verified links ``id, leader`` between different texts, or None.
+def _similar_signatures(tile: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Pairs of an unlike member and any member of a tile whose signatures agree in at least ``least`` of the components."""
+    unlike, rest = (tile[tile["unlike"] == side] for side in (True, False))
+    stack = lambda rows: np.frombuffer(b"".join(rows["marks"]), np.uint16).reshape(len(rows), -1)
+    own, others = stack(unlike) if len(unlike) else None, stack(rest) if len(rest) else None
+    found = []
+    for i in range(len(unlike) if others is not None else 0):
+        alike = np.flatnonzero((others == own[i]).mean(axis=1) >= least)
+        found += [(unlike["id"].iat[i], rest["id"].iat[j]) for j in alike]
+    pairs = pd.DataFrame(found, columns=["id", "leader"], dtype=object)
+    return pairs[pairs["id"] != pairs["leader"]]
+
+
+def _missed_by_leaders(compared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that may be alike although one of them is unlike the leader of the buckets they share.
 
-    Every bucket member is compared with the bucket's leader.  Members unlike it
-    form a smaller bucket with a leader of their own, and so on for as long as a
-    round finds new links.  The number of comparisons therefore follows the number
-    of members, not of pairs, also in a bucket that holds a third of the corpus.
+    Members unlike a leader are held against all texts that met this leader, by
+    signature and in tiles of bounded size, however large the group is.  Four
+    standard deviations are allowed between a signature's estimate and the truth.
     """
-    buckets, links = _shared_buckets(texts), None
-    while True:
-        led = stored(_with_leaders(buckets), "band-leaders")
-        compared = stored(_compared(led.select("id", "leader").distinct(), docs, similarity), "compared")
-        found = compared.filter("alike").select("id", "leader")
-        if found.isEmpty():
-            return links
-        links = found if links is None else links.unionByName(found)
-        unlike = compared.filter("not alike").select("id", "leader")
-        buckets = led.join(unlike, ["id", "leader"], "left_semi").select("key", "id", "mates")
+    least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+    met = compared.select("leader", "id", (~F.col("alike")).alias("unlike"))
+    sizes = met.groupBy("leader").agg(
+        F.ceil(F.count_if("unlike") / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns"), F.count(F.lit(1)).alias("n")
+    ).filter("rows > 0 and n > 1").drop("n")
+    met = met.join(sizes, "leader").join(texts.select("id", "marks"), "id")
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    unlike = met.filter("unlike").select("leader", "id", "marks", "unlike", place("rows").alias("row"), every("columns").alias("column"))
+    others = met.select("leader", "id", "marks", F.lit(False).alias("unlike"), every("rows").alias("row"), place("columns").alias("column"))
+    kind = dict(texts.dtypes)["id"]
+
+    def similar(tile: pd.DataFrame) -> pd.DataFrame:
+        return _similar_signatures(tile, least)
+
+    pairs = unlike.unionByName(others).groupBy("leader", "row", "column").applyInPandas(similar, f"id {kind}, leader {kind}")
+    return pairs.select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct()
+
+
+def _links(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Verified links ``id, leader`` between different texts.
+
+    Every bucket member is compared with the bucket's leader, so the comparisons
+    follow the number of members, not of pairs, also in a bucket that holds a third
+    of the corpus.  Members unlike their leader are then held against its other members.
+    """
+    compared = stored(_compared(_with_leaders(_shared_buckets(texts)), docs, similarity), "compared")
+    missed = stored(_missed_by_leaders(compared, texts, similarity), "missed")
+    again = _compared(missed, docs, similarity)
+    return stored(compared.unionByName(again).filter("alike").select("id", "leader"), "links")
 
 
 def near_duplicate_classes(
@@ -192,23 +230,23 @@ def near_duplicate_classes(
     Rows that repeat an id share its class.  Other columns play no part.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = stored(docs.select("id", F.md5("text").alias("digest"), _signature_column(F.col("text")).alias("keys")), "signatures")
-    texts = marked.filter("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys")
+    signed = docs.select("id", F.md5("text").alias("digest"), _signature_column(F.col("text")).alias("signature"))
+    marked = stored(signed.select("id", "digest", "signature.*"), "signatures")
+    texts = stored(
+        marked.filter("digest is not null").groupBy("digest").agg(
+            F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value(F.struct("keys", "marks")).alias("signature")
+        ).select("digest", "id", "copies", "signature.*"),
+        "texts",
+    )
+    links = _links(texts.filter("marks is not null").select("id", "keys", "marks"), docs, similarity)
+    grouped = connected_components(links).withColumnsRenamed({"node": "id", "component": "class_id"})
+    named = stored(
+        texts.join(grouped, "id", "left").filter("copies > 1 or class_id is not null")
+        .select("digest", "copies", F.coalesce("class_id", "id").alias("class_id")),
+        "duplicate-texts",
     )
-    links = _links(texts.filter("size(keys) > 0"), docs, similarity)
-    sizes = texts.select("digest", "id", "copies")
-    if links is None:
-        classes = sizes.filter("copies > 1").select("digest", F.col("id").alias("class_id"), F.col("copies").alias("class_size"))
-    else:
-        grouped = connected_components(links).withColumnsRenamed({"node": "id", "component": "class_id"})
-        named = stored(
-            sizes.join(grouped, "id", "left").filter("copies > 1 or class_id is not null")
-            .select("digest", "copies", F.coalesce("class_id", "id").alias("class_id")),
-            "duplicate-texts",
-        )
-        totals = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-        classes = named.join(totals, "class_id").select("digest", "class_id", "class_size")
+    totals = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
+    classes = named.join(totals, "class_id").select("digest", "class_id", "class_size")
     return marked.select("id", "digest").join(classes, "digest", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("class_id", "id").alias("class_id"),
