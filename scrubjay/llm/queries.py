@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.llm import near_duplicates, quality_ledger
+from scrubjay.llm import domain_mixing, length_buckets, near_duplicates, quality_ledger, repeated_passages
 from scrubjay.session import prepare
 
+#: Share of all words that each language should have.
+LANGUAGE_SHARES = {"en": 0.52, "de": 0.17, "fr": 0.17, "es": 0.14}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
@@ -34,3 +37,30 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of near duplicates it belongs to; the smallest id of a class is kept."""
     classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def repeated_passage_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place of a passage of 50 or more words that several documents share."""
+    return repeated_passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, domain`` of the documents whose label vouches for them: the language tag of a good, non-toxic text."""
+    trusted = labels.filter("quality = 1 and toxic = 0").select("doc_id")
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(trusted, "doc_id", "left_semi")
+
+
+def language_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its language posterior and the sampling rate that gives the languages their target shares."""
+    docs = _table(spark, folder, "documents")
+    return domain_mixing.mixing_rates(docs, language_labels(docs, _table(spark, folder, "labels")), LANGUAGE_SHARES)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the place of each of its pieces in batches of 65,536 words."""
+    return length_buckets.pack(docs.select("doc_id", length_buckets.word_count(F.col("text")).alias("length")))
+
+
+def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in batches of similar length with the least padding."""
+    return packed(_table(spark, folder, "documents"))
