@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.llm.text_arrays import split_words, text_slices
-from scrubjay.llm.work_tables import stored
+from scrubjay.llm.work_tables import in_small_batches, stored
 
 WORD_BITS = 14
 #: Labelled documents the classifier learns from at most.
@@ -117,7 +117,7 @@ def mixing_rates(
     Texts without words, NULL ones too, keep rate 1.  With no labelled row or no word at
     all every rate is 1.  Repeated rows count and are rated each on its own.
     """
-    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    plain = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     domains, model = fit_domains(plain, labelled.select(F.col(id_col).alias("id"), "domain"), max_labelled)
     judged = stored(plain.select("id", _posterior_column(F.col("text"), model).alias("j")).select("id", "j.*"), "posteriors")
     sums = [F.sum(F.col("n_words") * F.col("posterior")[k] * F.col("rate")) for k in range(len(model))]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubjay.llm.text_arrays import split_words, text_slices
+from scrubjay.llm.work_tables import in_small_batches
 
 MAX_LENGTH = 4096
 BUCKETS = 16
@@ -67,7 +68,7 @@ def pack(
     histogram has at most ``max_length`` rows whatever the size of the corpus.
     """
     pieces = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_length") - 1) / max_length))
-    cut = sized.withColumn("_length", F.col(length_col).cast("long")).filter("_length > 0").withColumn("piece", F.explode(pieces))
+    cut = in_small_batches(sized).withColumn("_length", F.col(length_col).cast("long")).filter("_length > 0").withColumn("piece", F.explode(pieces))
     cut = cut.withColumn("piece_length", F.least(F.lit(max_length).cast("long"), F.col("_length") - F.col("piece") * max_length))
     cut = cut.drop("_length").checkpoint(eager=True)
     histogram = cut.groupBy("piece_length").count().orderBy("piece_length").toPandas()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.llm.text_arrays import TextSlice, span_hashes, split_words, sum_by_text, text_slices
+from scrubjay.llm.work_tables import in_small_batches
 
 WINDOW = 8
 MEASURES = (
@@ -158,7 +159,7 @@ def build_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Repeated rows are measured each on its own; an empty table gives an empty ledger.
     Other columns of ``docs``, whatever their names, play no part.
     """
-    measured = docs.select(F.col(id_col), _measures(F.col(text_col)).alias("_measured"))
+    measured = in_small_batches(docs).select(F.col(id_col), _measures(F.col(text_col)).alias("_measured"))
     return with_failures(measured.select(id_col, "_measured.*"))
 
 
@@ -178,7 +179,7 @@ def passes(policy: Policy, failures: Column | None = None) -> Column:
 
 def keep_documents(docs: DataFrame, policy: Policy, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that satisfy the policy, with all their columns."""
-    row = docs.select(F.struct("*").alias("_row"), _measures(F.col(text_col)).alias("_measured"))
+    row = in_small_batches(docs).select(F.struct("*").alias("_row"), _measures(F.col(text_col)).alias("_measured"))
     judged = with_failures(row.select("_row", "_measured.*"))
     return judged.filter(passes(policy)).select("_row.*")
 

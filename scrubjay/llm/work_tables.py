@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Bounded memory and intermediate tables for jobs over long texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 
 from scrubjay.session import new_workspace
 
+BATCH_BYTES = 8_000_000
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, its session set to hand texts to Python workers by ``BATCH_BYTES``, not by thousands of rows."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a fresh folder and read back.
@@ -14,5 +22,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     planner knows the size of the table.
     """
     path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
+    in_small_batches(df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
