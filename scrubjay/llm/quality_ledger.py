@@ -143,7 +143,8 @@ def measure(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(MEASURES))
 
 
-def _measures(text: Column) -> Column:
+def measurements(text: Column) -> Column:
+    """A struct of ``MEASURES`` for every text."""
     kind = "struct<" + ",".join(f"{name}:bigint" for name in MEASURES) + ">"
 
     def measured(texts: pa.Array) -> pa.Array:
@@ -159,7 +160,7 @@ def build_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Repeated rows are measured each on its own; an empty table gives an empty ledger.
     Other columns of ``docs``, whatever their names, play no part.
     """
-    measured = in_small_batches(docs).select(F.col(id_col), _measures(F.col(text_col)).alias("_measured"))
+    measured = in_small_batches(docs).select(F.col(id_col), measurements(F.col(text_col)).alias("_measured"))
     return with_failures(measured.select(id_col, "_measured.*"))
 
 
@@ -179,7 +180,7 @@ def passes(policy: Policy, failures: Column | None = None) -> Column:
 
 def keep_documents(docs: DataFrame, policy: Policy, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that satisfy the policy, with all their columns."""
-    row = in_small_batches(docs).select(F.struct("*").alias("_row"), _measures(F.col(text_col)).alias("_measured"))
+    row = in_small_batches(docs).select(F.struct("*").alias("_row"), measurements(F.col(text_col)).alias("_measured"))
     judged = with_failures(row.select("_row", "_measured.*"))
     return judged.filter(passes(policy)).select("_row.*")
 

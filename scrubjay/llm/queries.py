@@ -5,11 +5,22 @@ Every function takes ``(spark, table_folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.llm import domain_mixing, length_buckets, near_duplicates, quality_ledger, repeated_passages
-from scrubjay.session import prepare
+from scrubjay.llm import (
+    domain_mixing,
+    length_buckets,
+    near_duplicates,
+    quality_ledger,
+    repeated_passages,
+    token_counts,
+    token_files,
+)
+from scrubjay.llm.work_tables import in_small_batches
+from scrubjay.session import new_workspace, prepare
 
 #: Share of all words that each language should have.
 LANGUAGE_SHARES = {"en": 0.52, "de": 0.17, "fr": 0.17, "es": 0.14}
@@ -64,3 +75,21 @@ def packed(docs: DataFrame) -> DataFrame:
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in batches of similar length with the least padding."""
     return packed(_table(spark, folder, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
+    docs = in_small_batches(_table(spark, folder, "documents"))
+    counted = docs.select("doc_id", token_counts.token_counts(F.col("text"), _tokenizer("word_bpe_49k.json")).alias("c"))
+    return counted.select("doc_id", "c.*", (F.col("c.n_tokens") > 2048).alias("over_limit"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as Huffman-coded token ids, then report each document as read back from the files."""
+    path = new_workspace(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path, ids=False)
