@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm import (
     domain_mixing,
+    hamming_search,
     length_buckets,
     near_duplicates,
+    preference_scores,
     quality_ledger,
     repeated_passages,
     token_counts,
@@ -93,3 +95,18 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_workspace(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, path, ids=False)
+
+
+def nearest_sign_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other vectors, by the Hamming distance of their signs, of every vector whose id is divisible by 100."""
+    vectors = _table(spark, folder, "embeddings")
+    codes = vectors.select(F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest_codes(codes, F.col("id") % 100 == 0)
+
+
+def document_preference_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score; a third of the documents, chosen by a checksum of the id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"))
+    scores = preference_scores.preference_scores(_table(spark, folder, "documents"), labels, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -28,7 +28,8 @@ END_ID = 0
 #: Pieces of text whose ids a worker remembers; it starts anew beyond.
 MAX_REMEMBERED = 2_000_000
 #: White space other than the separators of words, or the start of a special token: what stands around these matters.
-_UNSAFE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -     　]|<\\|")
+_OTHER_SPACE = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_UNSAFE = re.compile("[" + "".join(map(chr, _OTHER_SPACE)) + r"]|<\|")
 
 
 def text_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
