@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm.components import connected_components
 from scrubjay.llm.text_arrays import Words, mix, split_words, text_slices
-from scrubjay.llm.work_tables import stored
+from scrubjay.llm.work_tables import rows_with_ids, split_by_ids, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the threshold shares no band with a chance of (1 - 0.8**5)**25, or 0.00005.
 BANDS, ROWS = 25, 5
 #: Texts on each side of a block of signature comparisons.
-TILE = 1000
+TILE = 500
 
 _HASH_BITS = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -103,16 +103,17 @@ def signatures(texts: pa.Array, bands: int = BANDS, rows: int = ROWS) -> pa.Arra
     return pa.StructArray.from_arrays(columns, names=["keys", "marks"])
 
 
+def _overlap(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two bags whose occurrences are told apart."""
+    both = np.sort(np.concatenate([a, b]))
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common / max(len(both) - common, 1)
+
+
 def multiset_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of the shingles of each pair of texts; 0 where neither has any."""
     sides = [_bags_of_each(side) for side in (left, right)]
-    out = np.zeros(len(left))
-    for i, (a, b) in enumerate(zip(*sides, strict=True)):
-        both = np.sort(np.concatenate([a, b]))
-        # Occurrences are told apart, so a common element stands exactly twice.
-        common = np.count_nonzero(both[1:] == both[:-1])
-        out[i] = common / max(len(both) - common, 1)
-    return pa.array(out)
+    return pa.array([_overlap(a, b) for a, b in zip(*sides, strict=True)], pa.float64())
 
 
 def _bags_of_each(texts: pa.Array) -> list[np.ndarray]:
@@ -157,52 +158,69 @@ def _with_leaders(buckets: DataFrame) -> DataFrame:
     return buckets.join(leaders, "key").filter("id != leader").select("id", "leader").distinct()
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _compared(pairs: DataFrame, needed: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``id, leader`` with whether their texts reach the similarity."""
-    ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    needed = stored(docs.join(ids, "id", "left_semi"), "candidate-texts")
     left = pairs.join(needed.withColumnRenamed("text", "left"), "id")
     both = left.join(needed.select(F.col("id").alias("leader"), F.col("text").alias("right")), "leader")
     return both.select("id", "leader", (_similarity_column(F.col("left"), F.col("right")) >= similarity).alias("alike"))
 
 
-def _similar_signatures(tile: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Pairs of an unlike member and any member of a tile whose signatures agree in at least ``least`` of the components."""
-    unlike, rest = (tile[tile["unlike"] == side] for side in (True, False))
-    stack = lambda rows: np.frombuffer(b"".join(rows["marks"]), np.uint16).reshape(len(rows), -1)
-    own, others = stack(unlike) if len(unlike) else None, stack(rest) if len(rest) else None
+def _linked_in_tile(tile: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links that join the unlike members of a tile to any of its texts, or to each other, by exact similarity.
+
+    Only signatures within four standard deviations of the similarity are looked into,
+    the closest first, and texts already joined are not compared again.
+    """
+    unlike = np.flatnonzero(tile["unlike"])
+    marks = np.frombuffer(b"".join(tile["marks"]), np.uint16).reshape(len(tile), -1)
+    least = similarity - 4 * (similarity * (1 - similarity) / marks.shape[1]) ** 0.5
+    agree = [(marks == marks[i]).mean(axis=1) for i in unlike]
+    pairs = sorted((-share[j], i, j) for i, share in zip(unlike, agree, strict=True) for j in np.flatnonzero(share >= least) if i != j)
+    if not pairs:
+        return pd.DataFrame({"id": [], "leader": []})
+    ids, bags = tile["id"].to_numpy(), _bags_of_each(pa.array(tile["text"], pa.string()))
+    group = {x: x for x in ids}
+
+    def root(x):
+        while group[x] != x:
+            group[x] = x = group[group[x]]
+        return x
+
     found = []
-    for i in range(len(unlike) if others is not None else 0):
-        alike = np.flatnonzero((others == own[i]).mean(axis=1) >= least)
-        found += [(unlike["id"].iat[i], rest["id"].iat[j]) for j in alike]
-    pairs = pd.DataFrame(found, columns=["id", "leader"], dtype=object)
-    return pairs[pairs["id"] != pairs["leader"]]
+    for _, i, j in pairs:
+        a, b = root(ids[i]), root(ids[j])
+        if a != b and _overlap(bags[i], bags[j]) >= similarity:
+            group[a] = b
+            found.append((ids[i], ids[j]))
+    return pd.DataFrame(found, columns=["id", "leader"])
 
 
-def _missed_by_leaders(compared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that may be alike although one of them is unlike the leader of the buckets they share.
+def _missed_by_leaders(compared: DataFrame, texts: DataFrame, needed: DataFrame, similarity: float) -> DataFrame:
+    """Links of members that are unlike the leader of the buckets they share with others.
 
-    Members unlike a leader are held against all texts that met this leader, by
-    signature and in tiles of bounded size, however large the group is.  Four
-    standard deviations are allowed between a signature's estimate and the truth.
+    They are held against all texts that met this leader, in tiles of bounded size
+    however large the group is.
     """
-    least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
     met = compared.select("leader", "id", (~F.col("alike")).alias("unlike"))
     sizes = met.groupBy("leader").agg(
         F.ceil(F.count_if("unlike") / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns"), F.count(F.lit(1)).alias("n")
     ).filter("rows > 0 and n > 1").drop("n")
-    met = met.join(sizes, "leader").join(texts.select("id", "marks"), "id")
+    met = met.join(sizes, "leader").join(texts.select("id", "marks"), "id").join(needed, "id")
     place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    unlike = met.filter("unlike").select("leader", "id", "marks", "unlike", place("rows").alias("row"), every("columns").alias("column"))
-    others = met.select("leader", "id", "marks", F.lit(False).alias("unlike"), every("rows").alias("row"), place("columns").alias("column"))
+    own = ["leader", "id", "marks", "text"]
+    unlike = met.filter("unlike").select(*own, "unlike", place("rows").alias("row"), every("columns").alias("column"))
+    others = met.select(*own, F.lit(False).alias("unlike"), every("rows").alias("row"), place("columns").alias("column"))
+    # A text on both sides of a tile stands in it once.
+    tiles = unlike.unionByName(others).groupBy("leader", "row", "column", "id").agg(
+        F.any_value("marks").alias("marks"), F.any_value("text").alias("text"), F.bool_or("unlike").alias("unlike")
+    )
     kind = dict(texts.dtypes)["id"]
 
-    def similar(tile: pd.DataFrame) -> pd.DataFrame:
-        return _similar_signatures(tile, least)
+    def linked(tile: pd.DataFrame) -> pd.DataFrame:
+        return _linked_in_tile(tile, similarity)
 
-    pairs = unlike.unionByName(others).groupBy("leader", "row", "column").applyInPandas(similar, f"id {kind}, leader {kind}")
-    return pairs.select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct()
+    return tiles.groupBy("leader", "row", "column").applyInPandas(linked, f"id {kind}, leader {kind}")
 
 
 def _links(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -212,10 +230,12 @@ def _links(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     follow the number of members, not of pairs, also in a bucket that holds a third
     of the corpus.  Members unlike their leader are then held against its other members.
     """
-    compared = stored(_compared(_with_leaders(_shared_buckets(texts)), docs, similarity), "compared")
-    missed = stored(_missed_by_leaders(compared, texts, similarity), "missed")
-    again = _compared(missed, docs, similarity)
-    return stored(compared.unionByName(again).filter("alike").select("id", "leader"), "links")
+    pairs = stored(_with_leaders(_shared_buckets(texts)), "leader-pairs")
+    ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
+    needed = stored(rows_with_ids(docs, "id", ids).dropDuplicates(["id"]), "candidate-texts")
+    compared = stored(_compared(pairs, needed, similarity), "compared")
+    missed = _missed_by_leaders(compared, texts, needed, similarity)
+    return stored(compared.filter("alike").select("id", "leader").unionByName(missed), "links")
 
 
 def near_duplicate_classes(
@@ -259,5 +279,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` without the rows whose near duplicate has a smaller id; the columns stay as they are."""
     classes = near_duplicate_classes(docs, id_col, text_col, similarity)
-    extra = classes.filter(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_extra")).distinct()
-    return docs.join(extra, docs[id_col] == F.col("_extra"), "left_anti")
+    extra = stored(classes.filter(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_extra")).distinct(), "extra")
+    near, rest = split_by_ids(docs, id_col, extra)
+    return rest.unionByName(near.join(extra, near[id_col] == F.col("_extra"), "left_anti"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm.components import connected_components
 from scrubjay.llm.text_arrays import TextSlice, Words, mix, split_words, text_slices
-from scrubjay.llm.work_tables import stored
+from scrubjay.llm.work_tables import in_small_batches, rows_with_ids, split_by_ids, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -161,8 +161,9 @@ def _passage_column(left: Column, right: Column, seeds: Column) -> Column:
 
 def _repeats(docs: DataFrame) -> DataFrame:
     """Stretches ``word, n_words`` of ``id`` that stand in the earlier document ``leader`` too."""
-    cut = docs.select("id", F.explode(_paragraph_column(F.col("text"))).alias("p"))
-    keyed = stored(cut.select("id", F.col("p.word").alias("word"), F.explode("p.keys").alias("key")), "paragraphs")
+    cut = in_small_batches(docs).select("id", F.explode(_paragraph_column(F.col("text"))).alias("p"))
+    # Both the leaders and the join below read this one shuffle.
+    keyed = cut.select("id", F.col("p.word").alias("word"), F.explode("p.keys").alias("key")).repartition("key")
     leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last")).filter("first.id < last")
     met = keyed.join(leaders, "key").filter("id > first.id")
     pairs = stored(
@@ -171,7 +172,7 @@ def _repeats(docs: DataFrame) -> DataFrame:
         "paragraph-pairs",
     )
     ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    needed = stored(docs.join(ids, "id", "left_semi"), "passage-texts")
+    needed = stored(rows_with_ids(docs, "id", ids).dropDuplicates(["id"]), "passage-texts")
     both = pairs.join(needed.withColumnRenamed("text", "left"), "id").join(
         needed.select(F.col("id").alias("leader"), F.col("text").alias("right")), "leader"
     )
@@ -232,9 +233,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def cut(texts: pa.Array, where: pa.Array) -> pa.Array:
         return cut_passages(texts, where)
 
-    joined = docs.join(cuts, docs[id_col] == F.col("_cut_id"), "left")
-    untouched = joined.filter("_cuts is null").select(docs.columns)
-    shortened = joined.filter("_cuts is not null").withColumn(text_col, F.arrow_udf(cut, "string").asNondeterministic()(text_col, "_cuts"))
+    cuts = stored(cuts, "cuts")
+    near, rest = split_by_ids(docs, id_col, cuts.select("_cut_id"))
+    joined = near.join(cuts, near[id_col] == F.col("_cut_id"), "left")
+    # Few rows pass the filter without a cut; they stay as they are.
+    unless_cut = lambda column, new: F.when(F.col("_cuts").isNull(), F.col(column)).otherwise(new)
+    shortened = joined.withColumn(text_col, unless_cut(text_col, F.arrow_udf(cut, "string").asNondeterministic()(text_col, "_cuts")))
     if "n_chars" in docs.columns:
-        shortened = shortened.withColumn("n_chars", F.length(text_col).cast(dict(docs.dtypes)["n_chars"]))
-    return untouched.unionByName(shortened.filter(F.col(text_col).rlike(r"[^ \t\n\x0B\f\r]")).select(docs.columns))
+        shortened = shortened.withColumn("n_chars", unless_cut("n_chars", F.length(text_col).cast(dict(docs.dtypes)["n_chars"])))
+    left = F.col("_cuts").isNull() | F.col(text_col).rlike(r"[^ \t\n\x0B\f\r]")
+    return rest.unionByName(shortened.filter(left).select(docs.columns))
