@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from scrubjay.llm import huffman
 from scrubjay.llm.text_arrays import TextSlice, span_hashes, split_words, text_slices
-from scrubjay.llm.work_tables import in_small_batches
+from scrubjay.llm.work_tables import in_small_batches, stored
 
 END_ID = 0
 #: Pieces of text whose ids a worker remembers; it starts anew beyond.
@@ -119,21 +119,49 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _id_counts(docs: DataFrame, definition: str) -> np.ndarray:
+def _tokenized(docs: DataFrame, definition: str) -> DataFrame:
+    """Blocks of consecutive documents in id order, with their plain ids (``raw``)."""
+    small = Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            docs_of_batch, row = batch.column("doc_id"), 0
+            for part in text_slices(batch.column("text")):
+                ids, per_text = _encoder(definition).ids(part)
+                yield pa.record_batch({
+                    "part": pa.array([partition], pa.int32()), "before": pa.array([before], pa.int64()),
+                    "doc_ids": pa.array([docs_of_batch[row : row + len(part)].to_pylist()], pa.list_(pa.int64())),
+                    "n_ids": pa.array([per_text], pa.list_(pa.int64())), "wide": pa.array([not small]),
+                    "raw": pa.array([ids.astype("<u2" if small else "<u4").tobytes()], pa.binary()),
+                })
+                before += len(ids)
+                row += len(part)
+
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return ordered.mapInArrow(tokenize, "part int, before bigint, doc_ids array<bigint>, n_ids array<bigint>, wide boolean, raw binary")
+
+
+def _raw_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for raw, wide in zip(batch.column("raw"), batch.column("wide").to_pylist(), strict=True):
+        yield np.frombuffer(raw.as_buffer(), "<u4" if wide else "<u2")
+
+
+def _id_counts(blocks: DataFrame) -> np.ndarray:
     """How often each id occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in text_slices(batch.column("text")):
-                own = np.bincount(_encoder(definition).ids(part)[0], minlength=len(total))
+            for ids in _raw_ids(batch):
+                own = np.bincount(ids, minlength=len(total))
                 own[: len(total)] += total
                 total = own
         some = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(some, pa.int64()), "n": pa.array(total[some], pa.int64())})
 
     # At most one row for each entry of the vocabulary.
-    rows = docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = blocks.select("wide", "raw").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"]] = rows["n"]
     return counts
@@ -149,29 +177,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     plain = in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    lengths = huffman.code_lengths(_id_counts(plain, definition))
+    blocks = stored(_tokenized(plain, definition), "plain-ids")
+    lengths = huffman.code_lengths(_id_counts(blocks))
     codes = huffman.canonical_codes(lengths)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            docs_of_batch, row = batch.column("doc_id"), 0
-            for part in text_slices(batch.column("text")):
-                ids, per_text = _encoder(definition).ids(part)
-                payload, offsets = huffman.encode(ids, lengths, codes)
-                yield pa.record_batch({
-                    "part": pa.array([partition], pa.int32()), "before": pa.array([before], pa.int64()),
-                    "doc_ids": pa.array([docs_of_batch[row : row + len(part)].to_pylist()], pa.list_(pa.int64())),
-                    "n_ids": pa.array([per_text], pa.list_(pa.int64())),
-                    "offsets": pa.array([offsets], pa.list_(pa.int64())), "payload": pa.array([payload], pa.binary()),
-                })
-                before += len(ids)
-                row += len(part)
+            coded = [huffman.encode(ids, lengths, codes) for ids in _raw_ids(batch)]
+            kept = {name: batch.column(name) for name in ("part", "before", "doc_ids", "n_ids")}
+            yield pa.record_batch(kept | {
+                "offsets": pa.array([offsets for _, offsets in coded], pa.list_(pa.int64())),
+                "payload": pa.array([payload for payload, _ in coded], pa.binary()),
+            })
 
     spark = docs.sparkSession
     kind = "part int, before bigint, doc_ids array<bigint>, n_ids array<bigint>, offsets array<bigint>, payload binary"
-    ordered = plain.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, kind).write.parquet(f"{path}/blocks")
+    blocks.mapInArrow(encode, kind).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(lengths.tolist(),)], "lengths array<int>").write.parquet(f"{path}/codes")
 
 
