@@ -16,7 +16,7 @@ from scrubjay.functions.text import col
 ASCII_DIGITS = r"\A[0-9]+\z"
 DAY_MONTH_YEAR_SHAPE = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 # ISO date, optionally 'T' or space and a time with optional fraction, optional Z or +-hh[:mm].
-ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
+ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?\z"
 SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -80,4 +80,4 @@ def epoch_millis_ntz(c: str | Column) -> Column:
 
 
 def epoch_millis_ok(c: str | Column) -> Column:
-    return F.trim(col(c)).rlike(DECIMAL_NUMBER)
+    return epoch_millis_ntz(c).isNotNull()

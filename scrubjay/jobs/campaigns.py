@@ -148,3 +148,7 @@ def delivery_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def result_type_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.result_type_summary(loaded_rows(spark, root))
+
+
+def campaign_funnel_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return M.campaign_funnel_by_account(loaded_rows(spark, root))

@@ -101,7 +101,7 @@ def refresh_learner_tables(spark: SparkSession, root: str, target: str, profile:
     # Materialise the staged tables once; the master is joined from these copies.
     fixed = L.StagedLearners(
         *[df.checkpoint(eager=True) for df in staged.as_tables().values()],
-        fills=staged.fills, lookup_rows=staged.lookup_rows,
+        fills=staged.fills,
     )
     tables = dict(fixed.as_tables())
     tables["master_table"] = L.build_master(fixed)
@@ -220,3 +220,8 @@ def approx_learners_by_country(spark: SparkSession, root: str) -> DataFrame:
         F.approx_count_distinct("learner_id", 0.01).cast("double").alias("learners_estimate"),
         F.count(F.lit(1)).alias("applications"),
     )
+
+
+def learner_activation_by_country(spark: SparkSession, root: str) -> DataFrame:
+    staged = staged_learners(spark, root)
+    return M.learner_activation_by_country(staged.profiles, staged.accounts, L.join_master(staged))

@@ -118,22 +118,11 @@ def value_at_rank(hist: DataFrame, value: str, count: str, rank: int) -> Any:
     return row["v"] if row is not None else None
 
 
-# A histogram with at most this many distinct values is ranked in one task.
-SMALL_HISTOGRAM = 200_000
-
-
-def _rank_in_one_task(hist: DataFrame, rank: int) -> Any:
-    running = hist.withColumn("cum", F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
-    row = running.where(F.col("cum") >= F.lit(rank)).agg(F.min("v").alias("v")).first()
-    return row["v"] if row is not None else None
-
-
 def lower_median(df: DataFrame, value: Column) -> tuple[int, Any]:
     """(n, value at rank floor((n+1)/2)) over the non-NULL values of ``value``.
 
     Values are compared in their own order: binary for text, chronological
-    for dates or numbers.  The histogram's size is measured first: a small
-    one is ranked in a single task, a large one with ``value_at_rank``.
+    for dates or numbers.
     """
     hist = df.select(value.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
     return median_of_histogram(hist)
@@ -141,19 +130,13 @@ def lower_median(df: DataFrame, value: Column) -> tuple[int, Any]:
 
 def median_of_histogram(hist: DataFrame) -> tuple[int, Any]:
     """(n, lower median) of a (v, n) histogram of distinct values."""
-    size = hist.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
-    n = size["n"] or 0
-    return n, median_at(hist, n, size["distinct"])
+    n = hist.agg(F.sum("n").alias("n")).first()["n"] or 0
+    return n, median_at(hist, n)
 
 
-def median_at(hist: DataFrame, total: int, distinct: int) -> Any:
-    """Lower median of a (v, n) histogram whose total count and number of values are known."""
-    if not total:
-        return None
-    rank = (total + 1) // 2
-    if distinct <= SMALL_HISTOGRAM:
-        return _rank_in_one_task(hist, rank)
-    return value_at_rank(hist, "v", "n", rank)
+def median_at(hist: DataFrame, total: int) -> Any:
+    """Lower median of a (v, n) histogram whose total count is known."""
+    return value_at_rank(hist, "v", "n", (total + 1) // 2)
 
 
 def round_half_away(q: Fraction, places: int) -> Decimal:

@@ -28,12 +28,10 @@ from scrubjay.errors import ValidationError
 from scrubjay.functions import parse as P
 from scrubjay.functions.text import col, is_null_or_blank, key_part, null_or_marker, nullif, trim, ut
 from scrubjay.operators.constraints import key_violations
-from scrubjay.operators.joins import broadcast_if_small
 from scrubjay.operators.numbering import number_rows
 import datetime as _dt
 import re
 
-from scrubjay.operators.joins import BROADCAST_ROW_LIMIT
 from scrubjay.operators.stats import (
     ModeSpec, lower_median, median_at, mode_frame, modes_from_counts, vote_counts,
 )
@@ -478,7 +476,6 @@ class StagedLearners:
     cohorts: DataFrame
     opportunities: DataFrame
     fills: dict[str, Any] = field(default_factory=dict)
-    lookup_rows: dict[str, int] = field(default_factory=dict)  # measured sizes of the cohort and opportunity stages
 
     def as_tables(self) -> dict[str, DataFrame]:
         return {
@@ -586,10 +583,8 @@ def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True
         parts = [
             winners.select(F.explode(F.array(*[F.struct(*_kv("modes", n, v=F.col(n))) for n in names])).alias("r"))
             .select("r.*"),
-            counts.where(F.col("k") == hist_key).agg(F.sum("n").alias("t"), F.count(F.lit(1)).alias("d")).select(
-                F.explode(F.array(F.struct(*_kv("cognito_raw", "hist_total", n=F.col("t"))),
-                                  F.struct(*_kv("cognito_raw", "hist_distinct", n=F.col("d"))))).alias("r"))
-            .select("r.*"),
+            counts.where(F.col("k") == hist_key).agg(F.sum("n").alias("t")).select(
+                *_kv("cognito_raw", "hist_total", n=F.col("t"))),
             src.applications.agg(
                 F.max(F.when(_apply_date_present(), F.unix_micros(P.instant("apply_date")))).alias("m")
             ).select(*_kv("learner_opportunity_raw", "latest_apply_micros", n=F.col("m"))),
@@ -614,8 +609,8 @@ def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True
         values = {(r["table_name"], r["check"]): (r["n"], r["v"]) for r in results}
         if validate:
             _raise_problems([r for r in results if r["check"].startswith("bad_") and r["n"]])
-        total, distinct = values[("cognito_raw", "hist_total")][0] or 0, values[("cognito_raw", "hist_distinct")][0] or 0
-        median_text = median_at(counts.where(F.col("k") == hist_key).select("v", "n"), total, distinct)
+        total = values[("cognito_raw", "hist_total")][0] or 0
+        median_text = median_at(counts.where(F.col("k") == hist_key).select("v", "n"), total)
     finally:
         counts.unpersist()
 
@@ -644,8 +639,6 @@ def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True
         cohorts=key_view.cohorts,
         opportunities=key_view.opportunities,
         fills={"accounts": af, "profiles": pf, "applications": lf, "opportunities": None},
-        lookup_rows={"cohorts": values[("cohort_raw", "rows")][0],
-                     "opportunities": values[("opportunity_data", "rows")][0]},
     )
 
 
@@ -668,20 +661,12 @@ def _raise_problems(bad: list) -> None:
 MASTER_COLUMNS = [f.name for f in MASTER_SCHEMA.fields]
 
 
-def _lookup(df: DataFrame, rows: int | None) -> DataFrame:
-    """Broadcast a lookup table whose row count is known to be small; measure it when unknown."""
-    if rows is None:
-        return broadcast_if_small(df)
-    return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
-
-
 def join_master(staged: StagedLearners) -> DataFrame:
     """The master rows without ``index_no``: one per application matching all four dimensions.
 
-    Cohorts and opportunities are lookup tables: they are broadcast after a
-    size check, so the application table is not shuffled for them.  Accounts
-    and profiles share the learner key; both they and the applications are
-    hash-partitioned on it once, and adaptive execution splits a hot learner.
+    The planner broadcasts the cohorts and opportunities when their size allows,
+    so the application table is then not shuffled for them.  Accounts and profiles
+    share the learner key; both they and the applications are partitioned on it once.
     """
     a = staged.accounts.select("user_id", "gender", "birthdate", "city", "state")
     p = staged.profiles.select("learner_id", "institution", "country", "degree", "major")
@@ -691,8 +676,8 @@ def join_master(staged: StagedLearners) -> DataFrame:
     c = staged.cohorts.select("cohort_code", "start_date", "end_date", "size")
     o = staged.opportunities.select("opportunity_id", "opportunity_name", "category")
     facts = (
-        lo.join(_lookup(c, staged.lookup_rows.get("cohorts")), lo["assigned_cohort"] == c["cohort_code"])
-        .join(_lookup(o, staged.lookup_rows.get("opportunities")), lo["opportunity_key"] == o["opportunity_id"])
+        lo.join(c, lo["assigned_cohort"] == c["cohort_code"])
+        .join(o, lo["opportunity_key"] == o["opportunity_id"])
     )
     learners = p.join(a, p["learner_id"] == a["user_id"])
     joined = facts.join(learners, facts["enrollment_id"] == learners["user_id"])

@@ -109,18 +109,16 @@ def applications_by_category(master: DataFrame) -> DataFrame:
 
 def cohort_size_by_year(master: DataFrame) -> DataFrame:
     """Cohort size per start year, per application and per cohort, with the change from the year before."""
-    dated = master.where(F.col("start_date").isNotNull()).withColumn("start_year", F.year("start_date"))
-    per_app = dated.groupBy("start_year").agg(F.sum("size").alias("size_per_application"))
-    per_cohort = (
-        dated.select("start_year", "cohort_code", "size").distinct()
-        .groupBy("start_year")
-        .agg(F.sum("size").alias("size_per_cohort"), F.count_distinct("cohort_code").alias("cohorts"))
+    dated = master.where(F.col("start_date").isNotNull())
+    cohorts = dated.groupBy(F.year("start_date").alias("start_year"), "cohort_code", "size").agg(F.count(F.lit(1)).alias("n"))
+    years = cohorts.groupBy("start_year").agg(
+        F.sum(F.col("size") * F.col("n")).alias("size_per_application"),
+        F.sum("size").alias("size_per_cohort"), F.count_distinct("cohort_code").alias("cohorts"),
     )
-    years = per_app.join(per_cohort, "start_year")
-    # One row per year: the previous-year lookup joins two tiny tables.
-    prev = years.select((F.col("start_year") + 1).alias("start_year"),
-                        F.col("size_per_application").alias("prev_size_per_application"))
-    out = years.join(F.broadcast(prev), "start_year", "left")
+    # One row per year is left to order.
+    before = Window.orderBy("start_year")
+    follows = F.lag("start_year").over(before) == F.col("start_year") - 1
+    out = years.withColumn("prev_size_per_application", F.when(follows, F.lag("size_per_application").over(before)))
     return out.select(
         F.col("start_year").cast("int").alias("start_year"),
         F.col("size_per_application").cast("long").alias("size_per_application"),
@@ -229,3 +227,24 @@ def monthly_applications_vs_clicks(master: DataFrame, loaded: DataFrame) -> Data
         F.coalesce("outbound_clicks", F.lit(0)).cast("long").alias("outbound_clicks"),
         F.coalesce("amount_spent", F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("amount_spent"),
     )
+
+
+def campaign_funnel_by_account(rows: DataFrame) -> DataFrame:
+    """Clicks, landing-page views and their ratio per ad account and month."""
+    sums = rows.groupBy("ad_account_name", month_of("reporting_starts").alias("month")).agg(
+        F.sum("outbound_clicks").alias("outbound_clicks"), F.sum("landing_page_views").alias("landing_page_views")
+    )
+    conversion = F.when(F.col("outbound_clicks") != 0, F.col("landing_page_views") / F.col("outbound_clicks"))
+    return sums.withColumn("conversion", conversion).withColumn("dropoff", 1 - F.col("conversion"))
+
+
+def learner_activation_by_country(profiles: DataFrame, accounts: DataFrame, master: DataFrame) -> DataFrame:
+    """Profiles, those with an account and those that applied, per country; countries without applicants stay."""
+    applied = master.groupBy("learner_id").agg(F.count(F.lit(1)).alias("applications"))
+    known = accounts.select(F.col("user_id").alias("learner_id"), F.lit(1).alias("account"))
+    learners = profiles.select("learner_id", "country").join(known, "learner_id", "left").join(applied, "learner_id", "left")
+    out = learners.groupBy("country").agg(
+        F.count(F.lit(1)).alias("profiles"), F.count("account").alias("with_account"),
+        F.count("applications").alias("applicants"), F.coalesce(F.sum("applications"), F.lit(0)).alias("applications"),
+    )
+    return out.withColumn("activation_rate", F.col("applicants") / F.col("profiles"))

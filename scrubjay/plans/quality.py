@@ -13,7 +13,6 @@ from scrubjay.functions import parse as P
 from scrubjay.functions.text import col, is_null_or_blank, key_part, trim, ut
 from scrubjay.operators.audit import missing_profile, value_counts
 from scrubjay.operators.constraints import key_violations
-from scrubjay.operators.joins import broadcast_if_small
 from scrubjay.plans import learner as L
 from scrubjay.plans.campaigns import CampaignFills, clean_campaigns, cleaned_length_violations
 
@@ -122,8 +121,8 @@ def master_join_losses(staged: L.StagedLearners) -> DataFrame:
     opps = staged.opportunities.select(F.col("opportunity_id").alias("o"), F.lit(True).alias("has_opp")).distinct()
     apps = staged.applications
     flagged = (
-        apps.join(broadcast_if_small(cohorts), apps["assigned_cohort"] == F.col("c"), "left")
-        .join(broadcast_if_small(opps), apps["learner_id"] == F.col("o"), "left")
+        apps.join(cohorts, apps["assigned_cohort"] == F.col("c"), "left")
+        .join(opps, apps["learner_id"] == F.col("o"), "left")
         .join(learners, apps["enrollment_id"] == F.col("k"), "left")
     )
     reason = (

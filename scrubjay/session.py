@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def builder(app_name: str = "scrubjay", master: str | None = None) -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for."""
     b = SparkSession.builder.appName(app_name)
@@ -26,7 +29,7 @@ def builder(app_name: str = "scrubjay", master: str | None = None) -> SparkSessi
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Streaming deduplication keeps one state row per distinct row: keep it on disk.
         .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+                ROCKSDB)
         .config("spark.ui.enabled", "false")
     )
 
@@ -34,6 +37,7 @@ def builder(app_name: str = "scrubjay", master: str | None = None) -> SparkSessi
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job depends on and make sure checkpoints work."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     checkpoint_root(spark)
     return spark
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import math
+from collections import Counter
 
 import numpy as np
 
@@ -63,8 +64,10 @@ def test_approx_apply_date_deciles_rank(spark, sf001):
 
 
 def test_forecast_matches_least_squares(spark, sf001):
-    months = sorted((r.month, r.applications) for r in learner_jobs.applications_by_month(spark, sf001).collect()
-                    if r.month is not None)
+    dates = [r.apply_date for r in learner_jobs.master_rows(spark, sf001).select("apply_date").collect()]
+    # Missing dates were filled with the latest one.
+    months = sorted(Counter(d.date().replace(day=1) for d in dates if d < max(dates)).items())
+    assert months[-1][1] < 2 * months[-2][1]
     t = np.array([m.year * 12 + m.month for m, _ in months], dtype=float)
     y = np.array([a for _, a in months], dtype=float)
     slope, intercept = np.polyfit(t, y, 1)
