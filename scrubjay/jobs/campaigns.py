@@ -12,7 +12,7 @@ from scrubjay.operators.audit import duplicate_groups, null_counts
 from scrubjay.plans import campaigns as C
 from scrubjay.plans import metrics as M
 from scrubjay.session import new_workspace, prepare
-from scrubjay.sources.sinks import read_campaign_table, table_dir, write_append, write_replace
+from scrubjay.sources.sinks import read_campaign_table, switch_tables, write_append, write_new
 from scrubjay.sources.tables import CAMPAIGN_COLUMNS, read_campaigns
 
 CAMPAIGN_TABLE = "marketing_campaigns_table"
@@ -30,14 +30,12 @@ def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def append_load(spark: SparkSession, root: str, target: str) -> None:
     """One run of the campaign load: clean, check lengths, append to ``target``'s campaign table."""
-    rows = loaded_rows(spark, root).checkpoint(eager=True)
-    write_append(rows, table_dir(target, CAMPAIGN_TABLE))
+    write_append(loaded_rows(spark, root), target, CAMPAIGN_TABLE)
 
 
 def overwrite_load(spark: SparkSession, root: str, target: str) -> None:
     """Rerun-safe campaign load: replace the campaign table with one load's rows."""
-    rows = loaded_rows(spark, root).checkpoint(eager=True)
-    write_replace(rows, table_dir(target, CAMPAIGN_TABLE))
+    switch_tables(spark, target, {CAMPAIGN_TABLE: write_new(loaded_rows(spark, root), target, CAMPAIGN_TABLE)})
 
 
 def load_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +62,12 @@ def load_campaigns_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts, null counts before and after one load, and duplicate groups left in the target."""
-    raw = raw_campaigns(spark, root)
-    loaded = C.load_rows(raw)
+    """Load the report once onto an empty target and audit that target."""
+    return audit_load(raw_campaigns(spark, root), load_campaigns(spark, root))
+
+
+def audit_load(raw: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Row and null counts of the report and of the loaded table, and the duplicate groups the table holds."""
     cols = {
         "campaign_name_nulls": "campaign_name",
         "outbound_clicks_nulls": "outbound_clicks",

@@ -6,14 +6,14 @@ each raw table, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.errors import ValidationError
 from scrubjay.plans import learner as L
 from scrubjay.plans import metrics as M
 from scrubjay.session import new_workspace, prepare
-from scrubjay.sources.sinks import read_table, replace_all
+from scrubjay.sources.sinks import read_table, switch_tables, write_new
 from scrubjay.sources.tables import LearnerSources
 
 
@@ -37,7 +37,7 @@ def _validate_one(table: str, kept: DataFrame, checks: dict, staged: DataFrame |
         raise ValidationError(table, bad)
 
 
-def stage_accounts(spark: SparkSession, root: str) -> DataFrame:
+def checked_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned accounts; fails on untypeable kept values or a broken ``user_id`` key."""
     raw = _sources(spark, root).accounts
     staged = L.stage_accounts(raw, L.account_fills(raw))
@@ -45,7 +45,7 @@ def stage_accounts(spark: SparkSession, root: str) -> DataFrame:
     return staged
 
 
-def stage_profiles(spark: SparkSession, root: str) -> DataFrame:
+def checked_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned learner profiles; fails when the extracted learner key is NULL or repeated."""
     raw = _sources(spark, root).profiles
     staged = L.stage_profiles(raw, L.profile_fills(raw))
@@ -53,7 +53,7 @@ def stage_profiles(spark: SparkSession, root: str) -> DataFrame:
     return staged
 
 
-def stage_applications(spark: SparkSession, root: str) -> DataFrame:
+def checked_applications(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned applications, repeats kept; fails on an unparseable kept date or status."""
     raw = _sources(spark, root).applications
     staged = L.stage_applications(raw, L.application_fills(raw))
@@ -61,7 +61,7 @@ def stage_applications(spark: SparkSession, root: str) -> DataFrame:
     return staged
 
 
-def stage_cohorts(spark: SparkSession, root: str) -> DataFrame:
+def checked_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Typed cohorts; fails on a NULL or repeated kept cohort code or an unparseable value."""
     raw = _sources(spark, root).cohorts
     staged = L.stage_cohorts(raw)
@@ -69,7 +69,7 @@ def stage_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return staged
 
 
-def stage_opportunities(spark: SparkSession, root: str) -> DataFrame:
+def checked_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned opportunities with every required field; fails on a repeated id."""
     raw = _sources(spark, root).opportunities
     staged = L.stage_opportunities(raw)
@@ -77,6 +77,39 @@ def stage_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return staged
 
 
+def _replaced(df: DataFrame, target: str | None, name: str) -> DataFrame:
+    """Replace table ``name`` under ``target`` (a fresh folder by default) and return what was written."""
+    spark = df.sparkSession
+    target = target or new_workspace(spark, "learner-tables")
+    switch_tables(spark, target, {name: write_new(df, target, name)})
+    return read_table(spark, target, name)
+
+
+def stage_accounts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace ``cognito_raw_staging`` by the cleaned accounts; a failing check leaves the table as it was."""
+    return _replaced(checked_accounts(spark, root), target, "cognito_raw_staging")
+
+
+def stage_profiles(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace ``user_data_staging`` by the cleaned profiles."""
+    return _replaced(checked_profiles(spark, root), target, "user_data_staging")
+
+
+def stage_applications(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace ``learner_opportunity_staging`` by the cleaned applications."""
+    return _replaced(checked_applications(spark, root), target, "learner_opportunity_staging")
+
+
+def stage_cohorts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace ``cohort_data_staging`` by the typed cohorts."""
+    return _replaced(checked_cohorts(spark, root), target, "cohort_data_staging")
+
+
+def stage_opportunities(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace ``opportunity_staging`` by the cleaned opportunities."""
+    return _replaced(checked_opportunities(spark, root), target, "opportunity_staging")
+
+
 def staged_learners(spark: SparkSession, root: str, profile: str = L.LITERAL) -> L.StagedLearners:
     return L.stage_all(_sources(spark, root), profile)
 
@@ -86,26 +119,28 @@ def master_rows(spark: SparkSession, root: str) -> DataFrame:
     return L.join_master(staged_learners(spark, root))
 
 
-def build_master_table(spark: SparkSession, root: str) -> DataFrame:
-    """The master table, numbered 1..N, computed from the raw tables."""
-    return L.build_master(staged_learners(spark, root))
+def counted_applications(spark: SparkSession, root: str, *by: str | Column) -> DataFrame:
+    """The validated master rows counted per learner and ``by`` (what most metrics aggregate)."""
+    return L.count_applications(staged_learners(spark, root), *by)
 
 
-def refresh_learner_tables(spark: SparkSession, root: str, target: str, profile: str = L.LITERAL) -> dict[str, str]:
-    """Stage, validate and join, then replace the five staging tables and the master under ``target``.
+def build_master_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace ``master_table``, numbered 1..N, computed from the raw tables."""
+    return _replaced(L.build_master(staged_learners(spark, root)), target, "master_table")
 
-    Validation and materialisation happen before any write, so a failing
-    refresh leaves every previous table untouched.
+
+def refresh_learner_tables(spark: SparkSession, root: str, target: str, profile: str = L.LITERAL) -> None:
+    """Stage, validate and join, then replace the five staging tables and the master under ``target`` together.
+
+    Each table goes to a new folder and the master is joined from the written ones.
+    Readers see the new tables once all six are complete; a refresh that fails or is
+    stopped before that leaves every previous table in place.
     """
     staged = L.stage_all(_sources(spark, root), profile)
-    # Materialise the staged tables once; the master is joined from these copies.
-    fixed = L.StagedLearners(
-        *[df.checkpoint(eager=True) for df in staged.as_tables().values()],
-        fills=staged.fills,
-    )
-    tables = dict(fixed.as_tables())
-    tables["master_table"] = L.build_master(fixed)
-    return replace_all(tables, target, materialized=frozenset(tables))
+    folders = {name: write_new(df, target, name) for name, df in staged.as_tables().items()}
+    written = L.StagedLearners(*[spark.read.parquet(f"{target}/{folder}") for folder in folders.values()], fills=staged.fills)
+    folders["master_table"] = write_new(L.build_master(written), target, "master_table")
+    switch_tables(spark, target, folders)
 
 
 def refresh_master(spark: SparkSession, root: str) -> DataFrame:
@@ -126,79 +161,79 @@ def refresh_master_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learner_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return M.learner_kpis(master_rows(spark, root))
+    return M.learner_kpis(counted_applications(spark, root, "cohort_code", "opportunity_name"))
 
 
 def avg_cohort_size_per_application(spark: SparkSession, root: str) -> DataFrame:
-    return M.avg_cohort_size_per_application(master_rows(spark, root))
+    return M.avg_cohort_size_per_application(counted_applications(spark, root, "size"))
 
 
 def avg_cohort_size_per_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return M.avg_cohort_size_per_cohort(master_rows(spark, root))
+    return M.avg_cohort_size_per_cohort(counted_applications(spark, root, "cohort_code", "size"))
 
 
 def learners_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return M.breakdown(master_rows(spark, root), ["country"])
+    return M.breakdown(counted_applications(spark, root), ["country"])
 
 
 def learners_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return M.breakdown(master_rows(spark, root), ["state"])
+    return M.breakdown(counted_applications(spark, root), ["state"])
 
 
 def learners_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return M.breakdown(master_rows(spark, root), ["city"])
+    return M.breakdown(counted_applications(spark, root), ["city"])
 
 
 def gender_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return M.breakdown(master_rows(spark, root), ["gender"])
+    return M.breakdown(counted_applications(spark, root), ["gender"])
 
 
 def degree_major_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return M.breakdown(master_rows(spark, root), ["degree", "major"])
+    return M.breakdown(counted_applications(spark, root), ["degree", "major"])
 
 
 def geo_drill_down(spark: SparkSession, root: str) -> DataFrame:
-    return M.geo_drill_down(master_rows(spark, root))
+    return M.geo_drill_down(counted_applications(spark, root))
 
 
 def cohort_size_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return M.cohort_size_by_year(master_rows(spark, root))
+    return M.cohort_size_by_year(counted_applications(spark, root, "cohort_code", "size", "start_date"))
 
 
 def applications_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return M.applications_by_month(master_rows(spark, root))
+    return M.applications_by(counted_applications(spark, root, M.month_of("apply_date").alias("month")), "month")
 
 
 def applications_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return M.applications_by_status(master_rows(spark, root))
+    return M.applications_by(counted_applications(spark, root, "status"), "status")
 
 
 def applications_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return M.applications_by_category(master_rows(spark, root))
+    return M.applications_by_category(counted_applications(spark, root, "category", "opportunity_name"))
 
 
 def top_institutions(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return M.top_institutions(master_rows(spark, root), k)
+    return M.top_institutions(counted_applications(spark, root), k)
 
 
 def opportunity_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return M.opportunity_popularity(master_rows(spark, root))
+    return M.opportunity_popularity(counted_applications(spark, root, "opportunity_name", "category", "cohort_code"))
 
 
 def applications_per_learner(spark: SparkSession, root: str) -> DataFrame:
-    return M.applications_per_learner(master_rows(spark, root))
+    return M.applications_per_learner(counted_applications(spark, root))
 
 
 def cohort_application_counts(spark: SparkSession, root: str) -> DataFrame:
-    return M.cohort_application_counts(master_rows(spark, root))
+    return M.cohort_application_counts(counted_applications(spark, root, "cohort_code", "size", "start_date", "end_date"))
 
 
 def new_accounts_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return M.new_accounts_by_month(stage_accounts(spark, root))
+    return M.new_accounts_by_month(checked_accounts(spark, root))
 
 
 def repeat_applications(spark: SparkSession, root: str) -> DataFrame:
-    return M.repeat_applications(stage_applications(spark, root))
+    return M.repeat_applications(checked_applications(spark, root))
 
 
 def approx_learner_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -224,4 +259,4 @@ def approx_learners_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def learner_activation_by_country(spark: SparkSession, root: str) -> DataFrame:
     staged = staged_learners(spark, root)
-    return M.learner_activation_by_country(staged.profiles, staged.accounts, L.join_master(staged))
+    return M.learner_activation_by_country(staged.profiles, staged.accounts, L.count_applications(staged))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.functions import parse as P
 from scrubjay.jobs.campaigns import raw_campaigns
-from scrubjay.jobs.learner import _sources, stage_accounts, stage_applications, stage_profiles, staged_learners
+from scrubjay.jobs.learner import _sources, checked_accounts, checked_applications, checked_profiles, staged_learners
 from scrubjay.operators.stats import lower_median
 from scrubjay.plans import learner as L
 from scrubjay.plans import quality as Q
@@ -53,7 +53,7 @@ def master_join_losses(spark: SparkSession, root: str) -> DataFrame:
 
 def account_profile_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Uses only the account and profile stages, so only their checks can stop it."""
-    return Q.account_profile_coverage(stage_accounts(spark, root), stage_profiles(spark, root))
+    return Q.account_profile_coverage(checked_accounts(spark, root), checked_profiles(spark, root))
 
 
 def orphan_application_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def approx_birthdate_median(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_apply_date_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Deciles of staged application times from a mergeable quantile sketch."""
-    apps = stage_applications(spark, root)
+    apps = checked_applications(spark, root)
     ps = [round(0.1 * i, 1) for i in range(1, 10)]
     q = apps.agg(F.percentile_approx(F.unix_micros("apply_date"), ps, 10000).alias("q"))
     # One row per decile; an empty table gives NULL values.

@@ -13,7 +13,7 @@ can be ``''``, ``'NULL'`` survives in some columns, the birthdate median
 sorts text).  ``corrected`` applies one missing-value test per column
 (NULL, blank or any case of ``null``) to both voting and filling, votes on
 normalised values, takes the median of real dates, keeps the cohort code's
-case, and turns unparseable values into fills instead of failing.
+case, and turns unparseable values into fills; it fails only where a column has no fill.
 """
 
 from __future__ import annotations
@@ -176,8 +176,13 @@ def stage_accounts(raw: DataFrame, fills: AccountFills, profile: str = LITERAL)
     return conform(out, STAGING_SCHEMAS["cognito_raw_staging"])
 
 
-def account_value_checks() -> dict[str, Column]:
-    """Per-row tests for values that cannot be typed (applied to kept rows)."""
+def account_value_checks(profile: str = LITERAL) -> dict[str, Column]:
+    """Per-row tests for values that cannot be typed (applied to kept rows).
+
+    The corrected profile fills a bad birthdate or zip; the two times have no fill, so a bad one still fails.
+    """
+    if profile == CORRECTED:
+        return {f"bad_{c}": ~_missing(c) & ~P.millis_z_timestamp_ok(c) for c in ("user_create_date", "user_last_modified_date")}
     return {
         "bad_user_create_date": col("user_create_date").isNotNull() & ~P.millis_z_timestamp_ok("user_create_date"),
         "bad_user_last_modified_date": col("user_last_modified_date").isNotNull()
@@ -359,7 +364,7 @@ def cohort_keep(profile: str = LITERAL) -> Column:
     if profile == LITERAL:
         ids = [is_null_or_blank(c) for c in ("cohort_id", "cohort_code")]
     else:
-        ids = [_missing(c) for c in ("cohort_id", "cohort_code")]
+        return ~(_missing("cohort_id") & _missing("cohort_code") & _missing("start_date") & _missing("end_date") & _missing("size"))
     rest = col("start_date").isNull() & col("end_date").isNull() & col("size").isNull()
     return ~(ids[0] & ids[1] & rest)
 
@@ -377,11 +382,10 @@ def stage_cohorts(raw: DataFrame, profile: str = LITERAL) -> DataFrame:
     return conform(out, STAGING_SCHEMAS["cohort_data_staging"])
 
 
-def cohort_value_checks() -> dict[str, Column]:
-    checks = {}
-    for c in ("start_date", "end_date"):
-        checks[f"bad_{c}"] = col(c).isNotNull() & P.epoch_millis_ntz(c).isNull()
-    checks["bad_size"] = col("size").isNotNull() & P.strict_int("size").isNull()
+def cohort_value_checks(profile: str = LITERAL) -> dict[str, Column]:
+    present = (lambda c: col(c).isNotNull()) if profile == LITERAL else (lambda c: ~_missing(c))
+    checks = {f"bad_{c}": present(c) & P.epoch_millis_ntz(c).isNull() for c in ("start_date", "end_date")}
+    checks["bad_size"] = present("size") & P.strict_int("size").isNull()
     return checks
 
 
@@ -414,7 +418,10 @@ def opportunity_fills(raw: DataFrame, profile: str = LITERAL) -> OpportunityFill
     return OpportunityFills(m["name_mode"], m["category_mode"])
 
 
-def opportunity_keep() -> Column:
+def opportunity_keep(profile: str = LITERAL) -> Column:
+    """Rows with every required field; the corrected profile fills all of them but the id."""
+    if profile == CORRECTED:
+        return ~_missing("opportunity_id")
     keep = F.lit(True)
     for c in REQUIRED_OPPORTUNITY_FIELDS:
         keep = keep & ~is_null_or_blank(c)
@@ -422,7 +429,7 @@ def opportunity_keep() -> Column:
 
 
 def stage_opportunities(raw: DataFrame, fills: OpportunityFills | None = None, profile: str = LITERAL) -> DataFrame:
-    """Cleaned opportunities (``opportunity_staging``): rows with every required field.
+    """Cleaned opportunities (``opportunity_staging``), chosen by ``opportunity_keep``.
 
     In the literal profile the name and category modes can never apply (kept
     rows have both fields), so ``fills`` may be omitted.
@@ -437,8 +444,7 @@ def stage_opportunities(raw: DataFrame, fills: OpportunityFills | None = None, p
         category = F.when(_missing("category"), _lit_or_null(fills.category_mode, "string")).otherwise(category)
         code = F.when(_missing("opportunity_code"), F.lit(UNKNOWN)).otherwise(code)
         questions = F.when(_missing("tracking_questions"), F.lit(UNKNOWN)).otherwise(questions)
-    keep = opportunity_keep() if profile == LITERAL else ~_missing("opportunity_id") & opportunity_keep()
-    out = raw.where(keep).select(
+    out = raw.where(opportunity_keep(profile)).select(
         col("opportunity_id"),
         name.alias("opportunity_name"),
         category.alias("category"),
@@ -490,17 +496,16 @@ class StagedLearners:
 def learner_problems(src: LearnerSources, staged: StagedLearners, profile: str = LITERAL) -> DataFrame:
     """(table_name, check, n) for every value and key check of the five stages.
 
-    One Spark job evaluates all of them.  In the corrected profile bad values
-    become fills, so only keys are checked.
+    One Spark job evaluates all of them.  In the corrected profile a bad value
+    becomes a fill where its column has one, so only the other columns are checked.
     """
-    parts = []
+    parts = [
+        problem_rows("cognito_raw", src.accounts.where(account_keep(profile)), account_value_checks(profile)),
+        problem_rows("cohort_raw", src.cohorts.where(cohort_keep(profile)), cohort_value_checks(profile)),
+    ]
     if profile == LITERAL:
-        parts += [
-            problem_rows("cognito_raw", src.accounts.where(account_keep(profile)), account_value_checks()),
-            problem_rows("learner_opportunity_raw", src.applications.where(application_keep(profile)),
-                          application_value_checks()),
-            problem_rows("cohort_raw", src.cohorts.where(cohort_keep(profile)), cohort_value_checks()),
-        ]
+        parts.append(problem_rows("learner_opportunity_raw", src.applications.where(application_keep(profile)),
+                                  application_value_checks()))
     parts += [
         key_problem_rows("cognito_raw", staged.accounts, "user_id"),
         key_problem_rows("user_data", staged.profiles, "learner_id"),
@@ -661,29 +666,47 @@ def _raise_problems(bad: list) -> None:
 MASTER_COLUMNS = [f.name for f in MASTER_SCHEMA.fields]
 
 
-def join_master(staged: StagedLearners) -> DataFrame:
-    """The master rows without ``index_no``: one per application matching all four dimensions.
+def placed_applications(staged: StagedLearners) -> DataFrame:
+    """Applications with their cohort and opportunity.
 
     The planner broadcasts the cohorts and opportunities when their size allows,
-    so the application table is then not shuffled for them.  Accounts and profiles
-    share the learner key; both they and the applications are partitioned on it once.
+    so the application table is then not shuffled for them.
     """
-    a = staged.accounts.select("user_id", "gender", "birthdate", "city", "state")
-    p = staged.profiles.select("learner_id", "institution", "country", "degree", "major")
     lo = staged.applications.select(
         "enrollment_id", F.col("learner_id").alias("opportunity_key"), "assigned_cohort", "apply_date", "status"
     )
     c = staged.cohorts.select("cohort_code", "start_date", "end_date", "size")
     o = staged.opportunities.select("opportunity_id", "opportunity_name", "category")
-    facts = (
-        lo.join(c, lo["assigned_cohort"] == c["cohort_code"])
-        .join(o, lo["opportunity_key"] == o["opportunity_id"])
-    )
-    learners = p.join(a, p["learner_id"] == a["user_id"])
+    return lo.join(c, lo["assigned_cohort"] == c["cohort_code"]).join(o, lo["opportunity_key"] == o["opportunity_id"])
+
+
+def known_learners(staged: StagedLearners) -> DataFrame:
+    """Learners with both a profile and an account; both tables are partitioned on the learner key once."""
+    a = staged.accounts.select("user_id", "gender", "birthdate", "city", "state")
+    p = staged.profiles.select("learner_id", "institution", "country", "degree", "major")
+    return p.join(a, p["learner_id"] == a["user_id"])
+
+
+def join_master(staged: StagedLearners) -> DataFrame:
+    """The master rows without ``index_no``: one per application matching all four dimensions."""
+    facts, learners = placed_applications(staged), known_learners(staged)
     joined = facts.join(learners, facts["enrollment_id"] == learners["user_id"])
     return joined.select([c for c in MASTER_COLUMNS if c != "index_no"])
 
 
+def count_applications(staged: StagedLearners, *by: str | Column) -> DataFrame:
+    """The master rows counted in ``applications``: one row per learner and value of the ``by`` columns.
+
+    ``by`` names columns of the application, its cohort or its opportunity.  The count
+    comes before the learner join, so a learner with very many applications
+    reaches that join as one row for each value.  Learner attributes are added after it.
+    """
+    counts = placed_applications(staged).groupBy("enrollment_id", *by).agg(F.count(F.lit(1)).alias("applications"))
+    learners = known_learners(staged)
+    joined = counts.join(learners, counts["enrollment_id"] == learners["user_id"])
+    return joined.drop("enrollment_id", "user_id")
+
+
 def build_master(staged: StagedLearners) -> DataFrame:
     """The ``master_table``: the joined rows numbered 1..N in ``index_no``."""
     return conform(number_rows(join_master(staged), "index_no"), MASTER_SCHEMA)

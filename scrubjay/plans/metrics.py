@@ -1,8 +1,9 @@
-"""Dashboard metrics over the master table and the loaded campaign rows.
+"""Dashboard metrics over the master rows and the loaded campaign rows.
 
-Every metric is one or two aggregations; group keys are compared exactly as
-staged.  Distinct learner counts use partial aggregation on
-(group, learner) pairs, so a hot group does not land on one task.
+Learner metrics take the master rows already counted per learner (and per month,
+cohort or whatever else the metric groups by), with the count in ``applications``.
+Where a group holds each learner once, its learners are then its rows.  Group keys
+are compared exactly as staged.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from scrubjay.operators.drilldown import drill_down
 MONEY_SUM = "decimal(38,10)"
 
 
-def _learners() -> Column:
-    return F.count_distinct("learner_id").alias("learners")
-
-
 def _rows(name: str = "applications") -> Column:
     return F.count(F.lit(1)).alias(name)
 
 
+def _total(c: str) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0)).alias(c)
+
+
 def month_of(c: str | Column) -> Column:
     """First day of the calendar month, as a date (UTC)."""
     x = F.col(c) if isinstance(c, str) else c
@@ -42,9 +43,10 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> Dat
 # --------------------------------------------------------------------------- learners
 
 
-def learner_kpis(master: DataFrame) -> DataFrame:
-    return master.agg(
-        _rows(),
+def learner_kpis(counted: DataFrame) -> DataFrame:
+    """Over applications counted per learner, cohort and opportunity name."""
+    return counted.agg(
+        _total("applications"),
         F.count_distinct("learner_id").alias("learners"),
         F.count_distinct("opportunity_name").alias("opportunities"),
         F.count_distinct("country").alias("countries"),
@@ -53,64 +55,68 @@ def learner_kpis(master: DataFrame) -> DataFrame:
     )
 
 
-def avg_cohort_size_per_application(master: DataFrame) -> DataFrame:
-    return master.agg(F.avg(F.col("size").cast("double")).alias("avg_size"), F.count("size").alias("rows_used"))
+def avg_cohort_size_per_application(counted: DataFrame) -> DataFrame:
+    """Over applications counted per learner and cohort size."""
+    sized = counted.where(F.col("size").isNotNull()).agg(
+        F.sum(F.col("size") * F.col("applications")).alias("total"), F.sum("applications").alias("n"))
+    return sized.select((F.col("total").cast("double") / F.col("n")).alias("avg_size"), F.coalesce("n", F.lit(0)).alias("rows_used"))
 
 
-def avg_cohort_size_per_cohort(master: DataFrame) -> DataFrame:
-    cohorts = master.where(F.col("size").isNotNull()).select("cohort_code", "size").distinct()
+def avg_cohort_size_per_cohort(counted: DataFrame) -> DataFrame:
+    cohorts = counted.where(F.col("size").isNotNull()).select("cohort_code", "size").distinct()
     return cohorts.agg(F.avg(F.col("size").cast("double")).alias("avg_size"), F.count(F.lit(1)).alias("cohorts_used"))
 
 
-def breakdown(master: DataFrame, keys: list[str]) -> DataFrame:
-    """Learners and applications per combination of ``keys``."""
-    return master.groupBy(*keys).agg(_learners(), _rows()).select(*keys, "learners", "applications")
-
-
-def applications_by_month(master: DataFrame) -> DataFrame:
-    return master.groupBy(month_of("apply_date").alias("month")).agg(_rows(), _learners())
+def breakdown(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Learners and applications per combination of ``keys``, in each of which a learner has one row."""
+    return counted.groupBy(*keys).agg(_rows("learners"), _total("applications"))
 
 
-def applications_by_status(master: DataFrame) -> DataFrame:
-    return master.groupBy("status").agg(_rows(), _learners())
+def applications_by(counted: DataFrame, key: str) -> DataFrame:
+    """The same for one column of the application, applications first."""
+    return breakdown(counted, [key]).select(key, "applications", "learners")
 
 
-def opportunity_popularity(master: DataFrame) -> DataFrame:
-    return master.groupBy("opportunity_name", "category").agg(
-        _rows(), _learners(), F.count_distinct("cohort_code").alias("cohorts")
+def opportunity_popularity(counted: DataFrame) -> DataFrame:
+    """Over applications counted per learner, opportunity name, category and cohort."""
+    return counted.groupBy("opportunity_name", "category").agg(
+        _total("applications"), F.count_distinct("learner_id").alias("learners"), F.count_distinct("cohort_code").alias("cohorts")
     )
 
 
-def cohort_application_counts(master: DataFrame) -> DataFrame:
-    return master.groupBy("cohort_code").agg(
-        _rows(), _learners(),
+def cohort_application_counts(counted: DataFrame) -> DataFrame:
+    """Over applications counted per learner and cohort (code, size and dates)."""
+    return counted.groupBy("cohort_code").agg(
+        _total("applications"), _rows("learners"),
         F.max("size").alias("size"), F.max("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
     )
 
 
-def applications_per_learner(master: DataFrame) -> DataFrame:
-    per = master.groupBy("learner_id").agg(F.count(F.lit(1)).alias("applications"))
-    return per.groupBy("applications").agg(F.count(F.lit(1)).alias("learners"))
+def applications_per_learner(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("applications").agg(_rows("learners"))
 
 
-def top_institutions(master: DataFrame, k: int = 20) -> DataFrame:
-    per = master.groupBy("institution").agg(_learners(), _rows())
+def top_institutions(counted: DataFrame, k: int = 20) -> DataFrame:
     order = [F.col("learners").desc(), F.col("applications").desc(), F.col("institution").asc_nulls_last()]
-    return top_k(per, order, k).select("rank", "institution", "learners", "applications")
+    return top_k(breakdown(counted, ["institution"]), order, k).select("rank", "institution", "learners", "applications")
 
 
-def geo_drill_down(master: DataFrame) -> DataFrame:
-    return drill_down(master, ["country", "state", "city"], [_learners(), _rows()])
+def geo_drill_down(counted: DataFrame) -> DataFrame:
+    """A learner lives in one city, so the cities' learners add up to those of the larger areas."""
+    levels = ["country", "state", "city"]
+    return drill_down(breakdown(counted, levels), levels, [_total("learners"), _total("applications")])
 
 
-def applications_by_category(master: DataFrame) -> DataFrame:
-    return drill_down(master, ["category", "opportunity_name"], [_rows(), _learners()])
+def applications_by_category(counted: DataFrame) -> DataFrame:
+    """Over applications counted per learner, category and opportunity name."""
+    return drill_down(counted, ["category", "opportunity_name"],
+                      [_total("applications"), F.count_distinct("learner_id").alias("learners")])
 
 
-def cohort_size_by_year(master: DataFrame) -> DataFrame:
+def cohort_size_by_year(counted: DataFrame) -> DataFrame:
     """Cohort size per start year, per application and per cohort, with the change from the year before."""
-    dated = master.where(F.col("start_date").isNotNull())
-    cohorts = dated.groupBy(F.year("start_date").alias("start_year"), "cohort_code", "size").agg(F.count(F.lit(1)).alias("n"))
+    dated = counted.where(F.col("start_date").isNotNull())
+    cohorts = dated.groupBy(F.year("start_date").alias("start_year"), "cohort_code", "size").agg(F.sum("applications").alias("n"))
     years = cohorts.groupBy("start_year").agg(
         F.sum(F.col("size") * F.col("n")).alias("size_per_application"),
         F.sum("size").alias("size_per_cohort"), F.count_distinct("cohort_code").alias("cohorts"),
@@ -217,8 +223,9 @@ def result_type_summary(loaded: DataFrame) -> DataFrame:
                       ratio("amount_spent", "results").alias("cost_per_result"))
 
 
-def monthly_applications_vs_clicks(master: DataFrame, loaded: DataFrame) -> DataFrame:
-    apps = master.groupBy(month_of("apply_date").alias("month")).agg(F.count(F.lit(1)).alias("applications"))
+def monthly_applications_vs_clicks(counted: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Over applications counted per learner and month."""
+    apps = counted.groupBy("month").agg(_total("applications"))
     ads = loaded.groupBy(month_of("reporting_starts").alias("month")).agg(_sum("outbound_clicks"), _spend())
     both = apps.join(ads, "month", "full")
     return both.select(
@@ -238,9 +245,9 @@ def campaign_funnel_by_account(rows: DataFrame) -> DataFrame:
     return sums.withColumn("conversion", conversion).withColumn("dropoff", 1 - F.col("conversion"))
 
 
-def learner_activation_by_country(profiles: DataFrame, accounts: DataFrame, master: DataFrame) -> DataFrame:
+def learner_activation_by_country(profiles: DataFrame, accounts: DataFrame, counted: DataFrame) -> DataFrame:
     """Profiles, those with an account and those that applied, per country; countries without applicants stay."""
-    applied = master.groupBy("learner_id").agg(F.count(F.lit(1)).alias("applications"))
+    applied = counted.select("learner_id", "applications")
     known = accounts.select(F.col("user_id").alias("learner_id"), F.lit(1).alias("account"))
     learners = profiles.select("learner_id", "country").join(known, "learner_id", "left").join(applied, "learner_id", "left")
     out = learners.groupBy("country").agg(

@@ -1,60 +1,88 @@
-"""Writing tables: full refresh, append, and an all-or-nothing refresh of several tables.
-
-Tables are Parquet folders.  A refresh of several tables first materialises
-every one of them as a reliable checkpoint; any value that cannot be typed,
-or any failing check, surfaces there, before a single file is written.  Only
-then are the tables overwritten, each from its checkpoint, so a retried or
-restarted refresh rewrites the same rows and leaves nothing behind.
+"""Writing tables: replacing one or several together, and appending.
+
+Every write of a whole table goes to a new folder below the table's name.  A log
+beside the tables says which folder of a table is the current one.  The log grows
+by one small file for each replacement, however many tables it covers, and that
+file is written last: tables replaced together switch together, and a failed or
+stopped write leaves the previous tables in place.  Earlier folders stay until the
+storage's own retention removes them.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scrubjay.sources.tables import CAMPAIGN_SCHEMA
 
+LOG = "current_tables"
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("table_name", T.StringType()), T.StructField("folder", T.StringType()),
+])
+
 
 def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows under ``path``, none where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_replace(df: DataFrame, path: str) -> None:
-    """Full refresh: the folder afterwards holds exactly ``df``'s rows."""
+    """Overwrite one folder, for output that is computed again if the write fails."""
     df.write.mode("overwrite").parquet(path)
 
 
-def write_append(df: DataFrame, path: str) -> None:
-    """Add ``df``'s rows; the folder is created on the first write."""
-    df.write.mode("append").parquet(path)
+def write_new(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` to a new folder of table ``name``; readers see it after ``switch_tables``."""
+    folder = f"{name}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(table_dir(root, folder))
+    return folder
+
+
+def switch_tables(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
+    """Make the folders the current ones of their tables, all at once."""
+    log = table_dir(root, LOG)
+    last = read_or_empty(spark, log, LOG_SCHEMA).agg(F.max("version")).first()[0] or 0
+    rows = [(last + 1, name, folder) for name, folder in folders.items()]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
 
 
-def replace_all(tables: dict[str, DataFrame], root: str, materialized: frozenset[str] = frozenset()) -> dict[str, str]:
-    """Materialise every table, then overwrite each one; returns the written paths.
+def current_folder(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder that holds table ``name`` now; None if it was never written."""
+    log = read_or_empty(spark, table_dir(root, LOG), LOG_SCHEMA).where(F.col("table_name") == name)
+    folder = log.agg(F.max_by("folder", "version")).first()[0]
+    return folder and table_dir(root, folder)
 
-    Tables named in ``materialized`` are already cheap to recompute from a
-    checkpoint and are not checkpointed again.  Nothing is written unless
-    all tables were computed successfully.  A crash during the final writes
-    can leave some tables refreshed and others not; rerunning the refresh
-    replaces all of them again.
-    """
-    fixed = {name: df if name in materialized else df.checkpoint(eager=True) for name, df in tables.items()}
-    paths = {}
-    for name, df in fixed.items():
-        paths[name] = table_dir(root, name)
-        write_replace(df, paths[name])
-    return paths
+
+def write_append(df: DataFrame, root: str, name: str) -> None:
+    """Add ``df``'s rows to table ``name``, which the first call creates."""
+    folder = current_folder(spark := df.sparkSession, root, name)
+    if folder is None:
+        switch_tables(spark, root, {name: write_new(df, root, name)})
+    else:
+        df.write.mode("append").parquet(folder)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_dir(root, name))
+    folder = current_folder(spark, root, name)
+    if folder is None:
+        raise FileNotFoundError(f"table {name} was never written under {root}")
+    return spark.read.parquet(folder)
 
 
 def read_campaign_table(spark: SparkSession, root: str, name: str = "marketing_campaigns_table") -> DataFrame:
     """The campaign target, or an empty frame with its schema when it was never written."""
-    path = table_dir(root, name)
-    try:
-        return spark.read.schema(CAMPAIGN_SCHEMA).parquet(path)
-    except Exception as e:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], CAMPAIGN_SCHEMA)
-        raise
+    folder = current_folder(spark, root, name)
+    return spark.createDataFrame([], CAMPAIGN_SCHEMA) if folder is None else spark.read.schema(CAMPAIGN_SCHEMA).parquet(folder)

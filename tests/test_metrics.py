@@ -22,15 +22,16 @@ def test_funnel_by_account_divides_the_sums_of_a_month(spark):
 def test_activation_keeps_countries_without_applicants(spark):
     profiles = spark.createDataFrame([("1", "X"), ("2", "X"), ("3", "Y")], "learner_id string, country string")
     accounts = spark.createDataFrame([("1",), ("3",)], "user_id string")
-    master = spark.createDataFrame([("1",), ("1",)], "learner_id string")
-    found = {tuple(r) for r in M.learner_activation_by_country(profiles, accounts, master).collect()}
+    counted = spark.createDataFrame([("1", 2)], "learner_id string, applications long")
+    found = {tuple(r) for r in M.learner_activation_by_country(profiles, accounts, counted).collect()}
     assert found == {("X", 2, 1, 1, 2, 0.5), ("Y", 1, 1, 0, 0, 0.0)}
 
 
 def test_cohort_size_by_year_skips_a_gap(spark):
     rows = [("a", 2022, 10), ("a", 2022, 10), ("b", 2022, 5), ("c", 2024, 7), ("d", 2025, 1)]
-    master = spark.createDataFrame([(c, datetime(y, 3, 1), n) for c, y, n in rows], "cohort_code string, start_date timestamp_ntz, size int")
-    found = [tuple(r) for r in M.cohort_size_by_year(master).orderBy("start_year").collect()]
+    counted = spark.createDataFrame([(c, datetime(y, 3, 1), n, 1) for c, y, n in rows],
+                                    "cohort_code string, start_date timestamp_ntz, size int, applications long")
+    found = [tuple(r) for r in M.cohort_size_by_year(counted).orderBy("start_year").collect()]
     assert found == [(2022, 25, 15, 2, None, None), (2024, 7, 7, 1, None, None), (2025, 1, 1, 1, 7, -6)]
 
 

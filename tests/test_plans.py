@@ -37,3 +37,9 @@ def test_master_scan_reads_only_needed_account_columns(spark, sf0001):
     for line in account_scans:
         read = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
         assert "email" not in read and "user_create_date" not in read
+
+
+def test_applications_are_counted_before_they_meet_the_learners(spark, sf0001):
+    plan = _plan(learner_jobs.learners_by_country(spark, sf0001))
+    # A printed plan lists what runs first last.
+    assert plan.index("Join [enrollment_id") < plan.index("HashAggregate(keys=[enrollment_id")

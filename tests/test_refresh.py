@@ -8,7 +8,7 @@ from scrubjay.errors import ValidationError
 from scrubjay.jobs import campaigns as campaign_jobs
 from scrubjay.jobs import etl as etl_jobs
 from scrubjay.jobs import learner as learner_jobs
-from scrubjay.sources.sinks import read_table
+from scrubjay.sources.sinks import read_table, write_new
 from tests.compare import normalised
 
 TABLES = ["cognito_raw_staging", "user_data_staging", "learner_opportunity_staging", "cohort_data_staging",
@@ -50,6 +50,43 @@ def test_failed_refresh_leaves_previous_tables(spark, sf0001, tmp_path):
     assert after == before
 
 
+def test_refresh_stopped_between_writes_leaves_previous_tables(spark, sf0001, tmp_path, monkeypatch):
+    target = str(tmp_path / "tables")
+    learner_jobs.refresh_learner_tables(spark, sf0001, target)
+    before = {t: read_table(spark, target, t).inputFiles() for t in TABLES}
+    done = []
+
+    def failing(df, root, name):
+        if len(done) == 2:
+            raise OSError("no space left")
+        done.append(name)
+        return write_new(df, root, name)
+
+    monkeypatch.setattr(learner_jobs, "write_new", failing)
+    with pytest.raises(OSError):
+        learner_jobs.refresh_learner_tables(spark, sf0001, target)
+    assert len(done) == 2
+    assert {t: read_table(spark, target, t).inputFiles() for t in TABLES} == before
+
+
+def test_stage_replaces_its_own_table_only(spark, sf0001, tmp_path):
+    target = str(tmp_path / "tables")
+    learner_jobs.stage_cohorts(spark, sf0001, target)
+    cohorts = read_table(spark, target, "cohort_data_staging").inputFiles()
+    first = learner_jobs.stage_opportunities(spark, sf0001, target)
+    second = learner_jobs.stage_opportunities(spark, sf0001, target)
+    assert normalised(first.collect()) == normalised(second.collect())
+    assert read_table(spark, target, "opportunity_staging").inputFiles() == second.inputFiles() != first.inputFiles()
+    assert read_table(spark, target, "cohort_data_staging").inputFiles() == cohorts
+
+
+def test_audit_finds_a_report_loaded_twice(spark, sf0001):
+    once = campaign_jobs.loaded_rows(spark, sf0001).count()
+    twice = campaign_jobs.reload_campaigns_twice(spark, sf0001)
+    found = {r.metric: r.value for r in campaign_jobs.audit_load(campaign_jobs.raw_campaigns(spark, sf0001), twice).collect()}
+    assert (found["loaded_rows"], found["duplicate_groups"], found["duplicate_rows"]) == (2 * once, once, 2 * once)
+
+
 def test_run_all_etl_reports_each_table(spark, sf0001):
     counts = {r.table_name: r.row_count for r in etl_jobs.run_all_etl(spark, sf0001).collect()}
     assert counts["master_table"] == learner_jobs.master_rows(spark, sf0001).count()
