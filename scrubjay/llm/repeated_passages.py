@@ -4,7 +4,7 @@ A copied passage may sit anywhere in a text, so paragraphs are not cut at line
 breaks but where the content says so: one begins at each five-word shingle whose
 fingerprint is the smallest among ``REACH`` neighbours.  The same passage is then cut
 alike in every document.  Each paragraph gets MinHash bands; paragraphs that collide
-in a band are compared word by word in the two texts, and the stretch around them
+in a band are compared word by word with what surrounds them, and the stretch around them
 counts as repeated when it is long enough and enough of its words agree.  Repeated
 stretches are clustered by connected components and the earliest of a cluster stays.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm.components import connected_components
 from scrubjay.llm.text_arrays import TextSlice, Words, mix, split_words, text_slices
-from scrubjay.llm.work_tables import in_small_batches, rows_with_ids, split_by_ids, stored
+from scrubjay.llm.work_tables import in_small_batches, split_by_ids, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -28,6 +28,8 @@ PARAGRAPH = 20
 REACH = MIN_WORDS - PARAGRAPH + 1
 #: A passage has two or three paragraphs, each with two chances; equal paragraphs always collide.
 BANDS, ROWS = 2, 4
+#: Words compared before and after a paragraph that was met elsewhere; a repeated passage has its next paragraph well within them.
+MARGIN = 2 * MIN_WORDS
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,11 +132,33 @@ def common_passages(own: np.ndarray, other: np.ndarray, offsets: np.ndarray) ->
     return list(zip(start[good].tolist(), end[good].tolist(), strict=True))
 
 
+def surroundings(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """For each text its stretches of words around the listed places: the first ``word`` and 32-bit fingerprints."""
+    out = []
+    for hashes, at in zip(_word_hashes(texts), places.to_pylist(), strict=True):
+        near = np.zeros(len(hashes), bool)
+        for word in at:
+            near[max(0, word - MARGIN) : word + PARAGRAPH + MARGIN] = True
+        start, end = _runs(near)
+        out.append([{"word": int(s), "hashes": hashes[s:e].astype(np.uint32).tobytes()} for s, e in zip(start, end, strict=True)])
+    return pa.array(out, pa.list_(pa.struct([("word", pa.int32()), ("hashes", pa.binary())])))
+
+
+def _laid_out(stretches: list[dict], blank: int) -> np.ndarray:
+    """The stretches at their places in the text, with ``blank`` for the words between them."""
+    parts = [(s["word"], np.frombuffer(s["hashes"], np.uint32)) for s in stretches]
+    words = np.full(max((at + len(part) for at, part in parts), default=0), blank, np.uint64)
+    for at, part in parts:
+        words[at : at + len(part)] = part
+    return words
+
+
 def _compare(left: pa.Array, right: pa.Array, seeds: pa.Array) -> pa.Array:
     out = []
-    for own, other, places in zip(_word_hashes(left), _word_hashes(right), seeds.to_pylist(), strict=True):
+    for own, other, places in zip(left.to_pylist(), right.to_pylist(), seeds.to_pylist(), strict=True):
         pairs = np.array(sorted((p["word"], p["leader_word"]) for p in places), np.int64)
-        found = common_passages(own, other, np.unique(pairs[:, 0] - pairs[:, 1]))
+        # The two blanks are no fingerprints and differ, so words that were left out never agree.
+        found = common_passages(_laid_out(own, 1 << 32), _laid_out(other, 1 << 33), np.unique(pairs[:, 0] - pairs[:, 1]))
         rows = []
         for start, end in found:
             inside = pairs[(pairs[:, 0] >= start) & (pairs[:, 0] < end)]
@@ -151,6 +175,13 @@ def _paragraph_column(text: Column) -> Column:
     return F.arrow_udf(cut, "array<struct<word:int,keys:array<bigint>>>")(text)
 
 
+def _surroundings_column(text: Column, places: Column) -> Column:
+    def cut(texts: pa.Array, at: pa.Array) -> pa.Array:
+        return surroundings(texts, at)
+
+    return F.arrow_udf(cut, "array<struct<word:int,hashes:binary>>")(text, places)
+
+
 def _passage_column(left: Column, right: Column, seeds: Column) -> Column:
     def compared(a: pa.Array, b: pa.Array, places: pa.Array) -> pa.Array:
         return _compare(a, b, places)
@@ -171,10 +202,16 @@ def _repeats(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("word", F.col("first.word").alias("leader_word"))).alias("seeds")),
         "paragraph-pairs",
     )
-    ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    needed = stored(rows_with_ids(docs, "id", ids).dropDuplicates(["id"]), "passage-texts")
-    both = pairs.join(needed.withColumnRenamed("text", "left"), "id").join(
-        needed.select(F.col("id").alias("leader"), F.col("text").alias("right")), "leader"
+    met_places = pairs.select("id", F.explode("seeds.word").alias("word")).unionByName(
+        pairs.select(F.col("leader").alias("id"), F.explode("seeds.leader_word").alias("word"))
+    )
+    places = stored(met_places.groupBy(F.col("id").alias("place_id")).agg(F.collect_set("word").alias("places")), "paragraph-places")
+    # Whole texts meet only their own places; what is compared between documents are the words around these.
+    near, _ = split_by_ids(docs, "id", places.select("place_id"))
+    around = near.join(places, F.col("id") == F.col("place_id")).select("id", _surroundings_column(F.col("text"), F.col("places")).alias("around"))
+    needed = stored(around.dropDuplicates(["id"]), "passage-surroundings")
+    both = pairs.join(needed.withColumnRenamed("around", "left"), "id").join(
+        needed.select(F.col("id").alias("leader"), F.col("around").alias("right")), "leader"
     )
     found = both.select("id", "leader", F.explode(_passage_column(F.col("left"), F.col("right"), F.col("seeds"))).alias("p"))
     return stored(found.select("id", "leader", "p.*"), "repeats")
