@@ -193,8 +193,9 @@ def _passage_column(left: Column, right: Column, seeds: Column) -> Column:
 def _repeats(docs: DataFrame) -> DataFrame:
     """Stretches ``word, n_words`` of ``id`` that stand in the earlier document ``leader`` too."""
     cut = in_small_batches(docs).select("id", F.explode(_paragraph_column(F.col("text"))).alias("p"))
-    # Both the leaders and the join below read this one shuffle.
-    keyed = cut.select("id", F.col("p.word").alias("word"), F.explode("p.keys").alias("key")).repartition("key")
+    # Both the leaders and the join below read this one shuffle. The join would add the filter to its side alone and so undo that.
+    keyed = cut.select("id", F.col("p.word").alias("word"), F.explode("p.keys").alias("key"))
+    keyed = keyed.filter("id IS NOT NULL AND key IS NOT NULL").repartition("key")
     leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last")).filter("first.id < last")
     met = keyed.join(leaders, "key").filter("id > first.id")
     pairs = stored(
