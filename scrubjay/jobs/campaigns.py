@@ -88,6 +88,14 @@ def audit_load(raw: DataFrame, loaded: DataFrame) -> DataFrame:
     return melt(raw_stats).unionByName(melt(loaded_stats)).unionByName(melt(dups))
 
 
+def audit_appended_reports(spark: SparkSession, reports: list[DataFrame]) -> DataFrame:
+    """Append the reports to an empty campaign table one after the other; the rows it then holds more than once."""
+    target = new_workspace(spark, "campaign-reports")
+    for report in reports:
+        write_append(C.load_rows(report), target, CAMPAIGN_TABLE)
+    return duplicate_groups(read_campaign_table(spark, target), CAMPAIGN_COLUMNS)
+
+
 def raw_campaign_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_groups(raw_campaigns(spark, root), CAMPAIGN_COLUMNS)
 

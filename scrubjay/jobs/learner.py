@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scrubjay.errors import ValidationError
 from scrubjay.plans import learner as L
 from scrubjay.plans import metrics as M
+from scrubjay.plans import quality as Q
 from scrubjay.session import new_workspace, prepare
 from scrubjay.sources.sinks import read_table, switch_tables, write_new
 from scrubjay.sources.tables import LearnerSources
@@ -124,23 +125,36 @@ def counted_applications(spark: SparkSession, root: str, *by: str | Column) -> D
     return L.count_applications(staged_learners(spark, root), *by)
 
 
+def dated_applications(spark: SparkSession, root: str) -> DataFrame:
+    """The master rows that had a date of their own, counted per learner and ``month``."""
+    src = _sources(spark, root)
+    return L.count_applications(L.with_own_dates(src, L.stage_all(src)), M.month_of("apply_date").alias("month"))
+
+
 def build_master_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replace ``master_table``, numbered 1..N, computed from the raw tables."""
     return _replaced(L.build_master(staged_learners(spark, root)), target, "master_table")
 
 
-def refresh_learner_tables(spark: SparkSession, root: str, target: str, profile: str = L.LITERAL) -> None:
+def refresh_learner_tables(spark: SparkSession, root: str, target: str, profile: str = L.LITERAL, quarantine: bool = False) -> None:
     """Stage, validate and join, then replace the five staging tables and the master under ``target`` together.
 
+    With ``quarantine``, raw rows that would make a stage fail go to the table
+    ``learner_quarantine``, replaced with the others, and the refresh runs on the rest.
+
     Each table goes to a new folder and the master is joined from the written ones.
     Readers see the new tables once all six are complete; a refresh that fails or is
     stopped before that leaves every previous table in place.
     """
-    staged = L.stage_all(_sources(spark, root), profile)
+    src, aside = _sources(spark, root), {}
+    if quarantine:
+        good, bad = Q.quarantine_learners(src)
+        src, aside = LearnerSources(spark, root, good), {"learner_quarantine": write_new(bad, target, "learner_quarantine")}
+    staged = L.stage_all(src, profile)
     folders = {name: write_new(df, target, name) for name, df in staged.as_tables().items()}
     written = L.StagedLearners(*[spark.read.parquet(f"{target}/{folder}") for folder in folders.values()], fills=staged.fills)
     folders["master_table"] = write_new(L.build_master(written), target, "master_table")
-    switch_tables(spark, target, folders)
+    switch_tables(spark, target, folders | aside)
 
 
 def refresh_master(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +171,13 @@ def refresh_master_corrected(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, target, "master_table")
 
 
+def refresh_master_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The learner refresh with unreadable rows and broken keys set aside instead of stopping it."""
+    target = new_workspace(spark, "learner-refresh-quarantine")
+    refresh_learner_tables(spark, root, target, quarantine=True)
+    return read_table(spark, target, "master_table")
+
+
 # --------------------------------------------------------------------------- metrics over the master
 
 
@@ -260,3 +281,12 @@ def approx_learners_by_country(spark: SparkSession, root: str) -> DataFrame:
 def learner_activation_by_country(spark: SparkSession, root: str) -> DataFrame:
     staged = staged_learners(spark, root)
     return M.learner_activation_by_country(staged.profiles, staged.accounts, L.count_applications(staged))
+
+
+def learner_retention(spark: SparkSession, root: str) -> DataFrame:
+    return M.learner_retention(dated_applications(spark, root))
+
+
+def recommend_opportunities(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    staged = staged_learners(spark, root)
+    return M.recommend_opportunities(L.count_applications(staged, "opportunity_id"), staged.opportunities, k)

@@ -60,6 +60,11 @@ def orphan_application_keys(spark: SparkSession, root: str) -> DataFrame:
     return Q.orphan_application_keys(staged_learners(spark, root))
 
 
+def cohort_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    raw = _sources(spark, root).applications
+    return Q.cohort_fill_rate(raw, L.application_fills(raw))
+
+
 def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     src = _sources(spark, root)
     tables = {name: src.table(name) for name in

@@ -18,7 +18,7 @@ case, and turns unparseable values into fills; it fails only where a column has
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -707,6 +707,12 @@ def count_applications(staged: StagedLearners, *by: str | Column) -> DataFrame:
     return joined.drop("enrollment_id", "user_id")
 
 
+def with_own_dates(src: LearnerSources, staged: StagedLearners) -> StagedLearners:
+    """``staged`` without the applications that only have the filled latest date, for series over time."""
+    undated = replace(staged.fills["applications"], latest_apply_micros=None)
+    return replace(staged, applications=stage_applications(src.applications, undated).where("apply_date IS NOT NULL"))
+
+
 def build_master(staged: StagedLearners) -> DataFrame:
     """The ``master_table``: the joined rows numbered 1..N in ``index_no``."""
     return conform(number_rows(join_master(staged), "index_no"), MASTER_SCHEMA)

@@ -135,6 +135,42 @@ def cohort_size_by_year(counted: DataFrame) -> DataFrame:
     )
 
 
+def learner_retention(counted: DataFrame) -> DataFrame:
+    """Over applications counted per learner and month: who applies again, by month of the first application.
+
+    One row per first month and number of months since in which any of its learners applied.
+    """
+    # A learner has one row for each month, so these windows stay small.
+    first = F.min("month").over(Window.partitionBy("learner_id"))
+    apart = (F.year("month") - F.year("first_month")) * 12 + F.month("month") - F.month("first_month")
+    active = counted.withColumn("first_month", first).groupBy("first_month", apart.cast("int").alias("months_since")).agg(
+        _rows("active_learners"))
+    new = F.max(F.when(F.col("months_since") == 0, F.col("active_learners"))).over(Window.partitionBy("first_month"))
+    return active.withColumn("new_learners", new).select(
+        "first_month", "months_since", "new_learners", "active_learners", ratio("active_learners", "new_learners").alias("retention"))
+
+
+def recommend_opportunities(counted: DataFrame, opportunities: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` opportunities for each applicant that learners with the same applications also chose.
+
+    ``counted`` has a row per learner and opportunity.  An opportunity scores the
+    learners it shares with each of the applicant's own; ties go to the smaller id.
+    Learners who chose the same set get the same advice, so all counting is done
+    once for each distinct set, weighted by its learners.
+    """
+    chosen = counted.groupBy("learner_id").agg(F.array_sort(F.collect_set("opportunity_id")).alias("own")).checkpoint(eager=True)
+    sets = chosen.groupBy("own").agg(F.count(F.lit(1)).alias("learners"))
+    each = sets.select("own", "learners", F.explode("own").alias("a"))
+    together = each.select("a", "learners", F.explode("own").alias("opportunity_id")).where("a != opportunity_id")
+    together = together.groupBy("a", "opportunity_id").agg(F.sum("learners").alias("n"))
+    scores = each.join(together, "a").where(~F.array_contains("own", F.col("opportunity_id")))
+    scores = scores.groupBy("own", "opportunity_id").agg(F.sum("n").alias("score"))
+    best = Window.partitionBy("own").orderBy(F.desc("score"), "opportunity_id")
+    advice = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return chosen.join(advice, "own").join(opportunities.select("opportunity_id", "opportunity_name"), "opportunity_id").select(
+        "learner_id", "rank", "opportunity_id", "opportunity_name", "score")
+
+
 def new_accounts_by_month(accounts: DataFrame) -> DataFrame:
     return accounts.groupBy(month_of("user_create_date").alias("month")).agg(F.count(F.lit(1)).alias("accounts"))
 
@@ -255,3 +291,20 @@ def learner_activation_by_country(profiles: DataFrame, accounts: DataFrame, coun
         F.count("applications").alias("applicants"), F.coalesce(F.sum("applications"), F.lit(0)).alias("applications"),
     )
     return out.withColumn("activation_rate", F.col("applicants") / F.col("profiles"))
+
+
+def monthly_kpi_benchmark(counted: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Monthly learner and campaign KPIs beside their mean over the twelve calendar months before.
+
+    ``counted`` holds applications per learner and month.  A KPI without a value in a month has no row there.
+    """
+    learners = counted.groupBy("month").agg(F.sum("applications").alias("applications"), _rows("learners"))
+    clicks, views, spend = F.sum("outbound_clicks"), F.sum("landing_page_views"), F.sum("amount_spent_aed")
+    ads = loaded.groupBy(month_of("reporting_starts").alias("month")).agg(
+        clicks.alias("outbound_clicks"), ratio(views, clicks).alias("conversion"), ratio(spend, clicks).alias("cost_per_click"))
+    values = learners.unpivot("month", [F.col(c).cast("double").alias(c) for c in ("applications", "learners")], "kpi", "value").unionByName(
+        ads.unpivot("month", [F.col(c).cast("double").alias(c) for c in ("outbound_clicks", "conversion", "cost_per_click")], "kpi", "value"))
+    # A KPI has one row for each month.
+    year_before = Window.partitionBy("kpi").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -1)
+    out = values.where("month IS NOT NULL AND value IS NOT NULL").withColumn("benchmark", F.avg("value").over(year_before))
+    return out.select("kpi", "month", "value", "benchmark", ratio("value", "benchmark").alias("ratio"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.functions import parse as P
-from scrubjay.functions.text import col, is_null_or_blank, key_part, trim, ut
+from scrubjay.functions.text import col, is_null_or_blank, key_part, nullif, trim, ut
 from scrubjay.operators.audit import missing_profile, value_counts
 from scrubjay.operators.constraints import key_violations
 from scrubjay.plans import learner as L
@@ -250,3 +250,62 @@ def imputation_counts(src, campaigns: DataFrame) -> DataFrame:
         }),
     ]
     return _union(frames)
+
+
+def cohort_fill_rate(raw: DataFrame, fills: L.ApplicationFills) -> DataFrame:
+    """Per staged cohort code, the applications that named it and those that took it as the mode."""
+    own = raw.where(L.application_keep()).groupBy(nullif(trim("assigned_cohort"), "").alias("own")).agg(F.count(F.lit(1)).alias("n"))
+    code = F.coalesce("own", F.lit(fills.cohort_mode).cast("string")).alias("assigned_cohort")
+    total = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0))
+    out = own.groupBy(code).agg(total(F.col("own").isNotNull()).alias("given"), total(F.col("own").isNull()).alias("filled"))
+    return out.withColumn("fill_rate", F.col("filled") / (F.col("given") + F.col("filled")))
+
+
+# --------------------------------------------------------------------------- setting bad rows aside
+
+
+def _first_failure(checks: dict[str, Column]) -> Column:
+    return F.coalesce(F.lit(None).cast("string"), *[F.when(bad, F.lit(name)) for name, bad in checks.items()])
+
+
+def _set_aside(table: str, rows: DataFrame, columns: list[str], n: Column) -> DataFrame:
+    """Quarantine rows: the raw row as JSON with the number of times it goes."""
+    row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(table).alias("table_name"), "reason", row.alias("raw_row"), n.cast("long").alias("row_count"))
+
+
+def quarantine_rows(table: str, raw: DataFrame, keep: Column, checks: dict[str, Column], key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split a raw table into the rows a stage can take and those that would make it fail.
+
+    Among the rows that the stage keeps, those with an unreadable value go.  With a
+    ``key``, extra copies of equal rows go next, then every row whose key is NULL or
+    still repeated.  Rows that the stage drops anyway stay, as they take part in votes.
+    """
+    columns = raw.columns
+    marked = raw.withColumn("kept", F.coalesce(keep, F.lit(False))).withColumn("reason", F.when(F.col("kept"), _first_failure(checks)))
+    unreadable = _set_aside(table, marked.where("reason IS NOT NULL"), columns, F.lit(1))
+    good = marked.where("reason IS NULL")
+    if key is None:
+        return good.select(columns), unreadable
+    # Copies are counted before anything is joined, so a row that fills a third of the table is one row from here on.
+    distinct = good.where("kept").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("row_key", key).checkpoint(eager=True)
+    repeated = distinct.groupBy("row_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND row_key IS NOT NULL").drop("n")
+    judged = distinct.join(repeated.withColumn("is_repeated", F.lit(True)), "row_key", "left").withColumn(
+        "reason", F.when(F.col("row_key").isNull(), "missing key").when(F.col("is_repeated"), "repeated key"))
+    copies = judged.where("copies > 1").withColumn("reason", F.lit("copy of another row"))
+    aside = _union([unreadable, _set_aside(table, copies, columns, F.col("copies") - 1),
+                    _set_aside(table, judged.where("reason IS NOT NULL"), columns, F.lit(1))])
+    return good.where("NOT kept").select(columns).unionByName(judged.where("reason IS NULL").select(columns)), aside
+
+
+def quarantine_learners(src) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The five raw learner tables without the rows that would stop a refresh, and those rows."""
+    split = {
+        "cognito_raw": quarantine_rows("cognito_raw", src.accounts, L.account_keep(), L.account_value_checks(), trim("user_id")),
+        "user_data": quarantine_rows("user_data", src.profiles, F.lit(True), {}, key_part("learner_id")),
+        "learner_opportunity_raw": quarantine_rows(
+            "learner_opportunity_raw", src.applications, L.application_keep(), L.application_value_checks()),
+        "cohort_raw": quarantine_rows("cohort_raw", src.cohorts, L.cohort_keep(), L.cohort_value_checks(), col("cohort_code")),
+        "opportunity_data": quarantine_rows("opportunity_data", src.opportunities, L.opportunity_keep(), {}, col("opportunity_id")),
+    }
+    return {name: good for name, (good, _) in split.items()}, _union([aside for _, aside in split.values()])

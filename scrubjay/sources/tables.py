@@ -115,12 +115,15 @@ def read_campaigns(spark: SparkSession, root: str, name: str = "marketing_campai
 
 
 class LearnerSources:
-    """The five raw learner tables of one table folder, each planned once and read lazily."""
+    """The five raw learner tables of one table folder, each planned once and read lazily.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables given in ``frames`` stand in for those of the folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = {}
+        self._frames = dict(frames or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from scrubjay.functions import parse as P
 from scrubjay.jobs import etl as etl_jobs
@@ -65,8 +66,13 @@ def test_approx_apply_date_deciles_rank(spark, sf001):
 
 def test_forecast_matches_least_squares(spark, sf001):
     dates = [r.apply_date for r in learner_jobs.master_rows(spark, sf001).select("apply_date").collect()]
-    # Missing dates were filled with the latest one.
-    months = sorted(Counter(d.date().replace(day=1) for d in dates if d < max(dates)).items())
+    # Missing dates were filled with the latest one; the application that really has it counts if it reached the master.
+    months = Counter(d.date().replace(day=1) for d in dates if d < max(dates))
+    src = LearnerSources(spark, sf001)
+    own = L.join_master(L.with_own_dates(src, L.stage_all(src))).where(F.col("apply_date") == F.lit(max(dates))).count()
+    assert own <= 1
+    months[max(dates).date().replace(day=1)] += own
+    months = sorted(months.items())
     assert months[-1][1] < 2 * months[-2][1]
     t = np.array([m.year * 12 + m.month for m, _ in months], dtype=float)
     y = np.array([a for _, a in months], dtype=float)
