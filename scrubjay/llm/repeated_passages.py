@@ -1,10 +1,10 @@
-"""Passages that stand in several documents, found paragraph by paragraph.
+"""Passages that stand in several documents, found by short pieces they have in common.
 
-A copied passage may sit anywhere in a text, so paragraphs are not cut at line
-breaks but where the content says so: one begins at each five-word shingle whose
-fingerprint is the smallest among ``REACH`` neighbours.  The same passage is then cut
-alike in every document.  Each paragraph gets MinHash bands; paragraphs that collide
-in a band are compared word by word with what surrounds them, and the stretch around them
+A copied passage may sit anywhere in a text, so the pieces are not cut at line breaks
+but where the content says so.  Every run of ``REACH`` neighbouring eight-word shingles
+is a band of one MinHash row: its smallest fingerprint.  A shingle that is the smallest
+of any run is an anchor, and the same words have the same anchors in every document.
+Documents that share an anchor are compared word by word around it, and the stretch
 counts as repeated when it is long enough and enough of its words agree.  Repeated
 stretches are clustered by connected components and the earliest of a cluster stays.
 """
@@ -17,22 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.llm.components import connected_components
-from scrubjay.llm.text_arrays import TextSlice, Words, mix, split_words, text_slices
+from scrubjay.llm.text_arrays import Words, split_words, text_slices
 from scrubjay.llm.work_tables import in_small_batches, split_by_ids, stored
 
+#: Fewest neighbouring words that count as agreeing.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Any 50 repeated words hold a whole paragraph: 32 neighbouring shingles hold a start, and 20 words follow it.
 MIN_WORDS = 50
-PARAGRAPH = 20
-REACH = MIN_WORDS - PARAGRAPH + 1
-#: A passage has two or three paragraphs, each with two chances; equal paragraphs always collide.
-BANDS, ROWS = 2, 4
-#: Words compared before and after a paragraph that was met elsewhere; a repeated passage has its next paragraph well within them.
+#: Words of an anchor.
+ANCHOR = 8
+#: Any 20 equal words in a row hold the same anchor; a passage of 60 words with two edits has such a run.
+REACH = 20 - ANCHOR + 1
+#: Words compared before and after an anchor that was met elsewhere; a repeated passage has its next anchor well within them.
 MARGIN = 2 * MIN_WORDS
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over the ``size`` values from each position on; shorter at the end."""
@@ -44,56 +42,36 @@ def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
     return out
 
 
-def paragraph_starts(words: Words, shingles: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """Words at which a paragraph of ``PARAGRAPH`` words begins."""
+def anchor_places(words: Words, shingles: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Words at which an anchor begins, in texts long enough for a passage."""
     n = len(shingles)
     if n < MIN_WORDS:
         return np.zeros(0, np.int64)
     least = _sliding(shingles, REACH, np.minimum)
     inside = np.zeros(n, bool)
-    last = REACH + SHINGLE - 2
+    last = REACH + ANCHOR - 2
     inside[: n - last] = words.text[last:] == words.text[: n - last]
     least = np.where(inside, least, np.uint64(0))
-    # A shingle starts a paragraph if it is the smallest of any full window that holds it.
+    # A shingle is an anchor if it is the smallest of any full run that holds it.
     best = _sliding(least[::-1], REACH, np.maximum)[::-1]
-    chosen = whole & (best == shingles) & (shingles > 0)
+    chosen = whole & (best == shingles) & (shingles > 0) & (np.diff(words.first) >= MIN_WORDS)[words.text]
     chosen[1:] &= shingles[1:] != shingles[:-1]
-    at = np.flatnonzero(chosen)
-    at = at[at + PARAGRAPH <= n]
-    return at[words.text[at + PARAGRAPH - 1] == words.text[at]]
-
-
-def _paragraph_keys(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, position and band keys (one row each) of every paragraph; the first key is that of the exact words."""
-    words = split_words(part)
-    shingles, whole = words.windows(SHINGLE)
-    at = paragraph_starts(words, shingles, whole)
-    exact, _ = words.windows(PARAGRAPH)
-    keys = np.zeros((len(at), 1 + BANDS), np.uint64)
-    keys[:, 0] = exact[at]
-    inside = np.lib.stride_tricks.sliding_window_view(shingles, PARAGRAPH - SHINGLE + 1)[at] if len(at) else np.zeros((0, 1), np.uint64)
-    salts = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * _STEP
-    for band in range(BANDS):
-        key = np.full(len(at), band + 1, np.uint64)
-        for row in range(ROWS):
-            key = mix(key * _STEP + mix(inside ^ salts[band * ROWS + row]).min(axis=1)) if len(at) else key
-        keys[:, 1 + band] = key
-    return words.text[at], at - words.first[words.text[at]], keys
-
-
-def paragraphs(texts: pa.Array) -> pa.Array:
-    """For each text the list of its paragraphs: ``word`` (position of the first word) and band ``keys``."""
-    counts, places, keys = [], [], []
+    return np.flatnonzero(chosen)
+
+
+def anchors(texts: pa.Array) -> pa.Array:
+    """For each text the list of its anchors: ``word`` (position of the first word) and ``key``."""
+    counts, places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for part in text_slices(texts):
-        text, place, key = _paragraph_keys(part)
-        counts.append(np.bincount(text, minlength=len(part)))
-        places.append(place)
-        keys.append(key.view(np.int64))
-    join = lambda parts, empty: np.concatenate(parts) if parts else empty
-    place, key = join(places, np.zeros(0, np.int64)), join(keys, np.zeros((0, 1 + BANDS), np.int64))
-    ends = pa.array(np.append(0, np.cumsum(join(counts, np.zeros(0, np.int64)))), pa.int32())
-    key_lists = pa.ListArray.from_arrays(pa.array(np.arange(len(place) + 1) * (1 + BANDS), pa.int32()), pa.array(key.ravel()))
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), key_lists], names=["word", "keys"]))
+        words = split_words(part)
+        shingles, whole = words.windows(ANCHOR)
+        at = anchor_places(words, shingles, whole)
+        counts.append(np.bincount(words.text[at], minlength=len(part)))
+        places.append(at - words.first[words.text[at]])
+        keys.append(shingles[at])
+    ends = pa.array(np.append(0, np.cumsum(np.concatenate(counts))), pa.int32())
+    columns = [pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(keys).view(np.int64))]
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, names=["word", "key"]))
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
@@ -138,7 +116,7 @@ def surroundings(texts: pa.Array, places: pa.Array) -> pa.Array:
     for hashes, at in zip(_word_hashes(texts), places.to_pylist(), strict=True):
         near = np.zeros(len(hashes), bool)
         for word in at:
-            near[max(0, word - MARGIN) : word + PARAGRAPH + MARGIN] = True
+            near[max(0, word - MARGIN) : word + ANCHOR + MARGIN] = True
         start, end = _runs(near)
         out.append([{"word": int(s), "hashes": hashes[s:e].astype(np.uint32).tobytes()} for s, e in zip(start, end, strict=True)])
     return pa.array(out, pa.list_(pa.struct([("word", pa.int32()), ("hashes", pa.binary())])))
@@ -168,11 +146,11 @@ def _compare(left: pa.Array, right: pa.Array, seeds: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([(name, pa.int32()) for name in ("word", "n_words", "seed", "leader_seed")])))
 
 
-def _paragraph_column(text: Column) -> Column:
+def _anchor_column(text: Column) -> Column:
     def cut(texts: pa.Array) -> pa.Array:
-        return paragraphs(texts)
+        return anchors(texts)
 
-    return F.arrow_udf(cut, "array<struct<word:int,keys:array<bigint>>>")(text)
+    return F.arrow_udf(cut, "array<struct<word:int,key:bigint>>")(text)
 
 
 def _surroundings_column(text: Column, places: Column) -> Column:
@@ -192,21 +170,21 @@ def _passage_column(left: Column, right: Column, seeds: Column) -> Column:
 
 def _repeats(docs: DataFrame) -> DataFrame:
     """Stretches ``word, n_words`` of ``id`` that stand in the earlier document ``leader`` too."""
-    cut = in_small_batches(docs).select("id", F.explode(_paragraph_column(F.col("text"))).alias("p"))
+    cut = in_small_batches(docs).select("id", F.explode(_anchor_column(F.col("text"))).alias("p"))
     # Both the leaders and the join below read this one shuffle. The join would add the filter to its side alone and so undo that.
-    keyed = cut.select("id", F.col("p.word").alias("word"), F.explode("p.keys").alias("key"))
+    keyed = cut.select("id", "p.word", "p.key")
     keyed = keyed.filter("id IS NOT NULL AND key IS NOT NULL").repartition("key")
     leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last")).filter("first.id < last")
     met = keyed.join(leaders, "key").filter("id > first.id")
     pairs = stored(
         met.groupBy("id", F.col("first.id").alias("leader"))
         .agg(F.collect_set(F.struct("word", F.col("first.word").alias("leader_word"))).alias("seeds")),
-        "paragraph-pairs",
+        "anchor-pairs",
     )
     met_places = pairs.select("id", F.explode("seeds.word").alias("word")).unionByName(
         pairs.select(F.col("leader").alias("id"), F.explode("seeds.leader_word").alias("word"))
     )
-    places = stored(met_places.groupBy(F.col("id").alias("place_id")).agg(F.collect_set("word").alias("places")), "paragraph-places")
+    places = stored(met_places.groupBy(F.col("id").alias("place_id")).agg(F.collect_set("word").alias("places")), "anchor-places")
     # Whole texts meet only their own places; what is compared between documents are the words around these.
     near, _ = split_by_ids(docs, "id", places.select("place_id"))
     around = near.join(places, F.col("id") == F.col("place_id")).select("id", _surroundings_column(F.col("text"), F.col("places")).alias("around"))

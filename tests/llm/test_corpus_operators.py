@@ -110,6 +110,23 @@ def test_repeated_passages_are_found_and_cut(spark, odd_texts):
     assert {i: t for i, t in left.items() if i != 9} == {i: t for i, t in enumerate(texts) if i != 9}
 
 
+def test_edited_passages_are_found_like_by_brute_force(spark):
+    rng = random.Random(14)
+    texts, accepted = [], set()
+    for n, edits in [(55, 1)] * 150 + [(60, 3)] * 150:
+        passage = words(rng, n).split()
+        edited = list(passage)
+        for at in rng.sample(range(n), edits):
+            edited[at] = "edit"
+        sides = [words(rng, 40).split() + p + words(rng, 40).split() for p in (passage, edited)]
+        own, other = (np.array([zlib.crc32(w.encode()) for w in side], np.uint64) for side in sides)
+        if repeated_passages.common_passages(own, other, np.array([0])):
+            accepted.add(len(texts) + 1)
+        texts += [" ".join(side) for side in sides]
+    found = {r["doc_id"] for r in repeated_passages.repeated_passages(documents(spark, texts)).filter("removed").collect()}
+    assert found <= accepted and len(found) >= 0.99 * len(accepted)
+
+
 def test_components_of_a_path_a_star_and_odd_links(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (5, 4)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
