@@ -5,7 +5,11 @@ but where the content says so.  Every run of ``REACH`` neighbouring eight-word s
 is a band of one MinHash row: its smallest fingerprint.  A shingle that is the smallest
 of any run is an anchor, and the same words have the same anchors in every document.
 Documents that share an anchor are compared word by word around it, and the stretch
-counts as repeated when it is long enough and enough of its words agree.  Repeated
+counts as repeated when it is long enough and enough of its words agree.
+
+Each document meets the earliest one with the same anchor.  Where that one shares only
+a common line, all documents with the anchor meet once more by whole windows of 50
+words around it, so a longer passage of two later documents is found too.  Repeated
 stretches are clustered by connected components and the earliest of a cluster stays.
 """
 
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.llm.components import connected_components
-from scrubjay.llm.text_arrays import Words, split_words, text_slices
+from scrubjay.llm.text_arrays import Words, mix, split_words, text_slices
 from scrubjay.llm.work_tables import in_small_batches, split_by_ids, stored
 
 #: Fewest neighbouring words that count as agreeing.
@@ -30,6 +34,7 @@ ANCHOR = 8
 REACH = 20 - ANCHOR + 1
 #: Words compared before and after an anchor that was met elsewhere; a repeated passage has its next anchor well within them.
 MARGIN = 2 * MIN_WORDS
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -132,18 +137,49 @@ def _laid_out(stretches: list[dict], blank: int) -> np.ndarray:
 
 
 def _compare(left: pa.Array, right: pa.Array, seeds: pa.Array) -> pa.Array:
+    """For each pair the stretches ``found`` and the leader's places that lie in none of them (``missed``)."""
     out = []
     for own, other, places in zip(left.to_pylist(), right.to_pylist(), seeds.to_pylist(), strict=True):
         pairs = np.array(sorted((p["word"], p["leader_word"]) for p in places), np.int64)
         # The two blanks are no fingerprints and differ, so words that were left out never agree.
         found = common_passages(_laid_out(own, 1 << 32), _laid_out(other, 1 << 33), np.unique(pairs[:, 0] - pairs[:, 1]))
-        rows = []
+        rows, missed = [], np.ones(len(pairs), bool)
         for start, end in found:
-            inside = pairs[(pairs[:, 0] >= start) & (pairs[:, 0] < end)]
-            if len(inside):
-                rows.append({"word": start, "n_words": end - start, "seed": int(inside[0, 0]), "leader_seed": int(inside[0, 1])})
-        out.append(rows)
-    return pa.array(out, pa.list_(pa.struct([(name, pa.int32()) for name in ("word", "n_words", "seed", "leader_seed")])))
+            inside = (pairs[:, 0] >= start) & (pairs[:, 0] < end)
+            if inside.any():
+                word, leader_word = pairs[inside][0].tolist()
+                rows.append({"word": start, "n_words": end - start, "seed": word, "leader_seed": leader_word})
+            missed &= ~inside
+        out.append({"found": rows, "missed": np.unique(pairs[missed, 1]).tolist()})
+    stretch = pa.struct([(name, pa.int32()) for name in ("word", "n_words", "seed", "leader_seed")])
+    return pa.array(out, pa.struct([("found", pa.list_(stretch)), ("missed", pa.list_(pa.int32()))]))
+
+
+def passage_windows(stretches: pa.Array, places: pa.Array) -> pa.Array:
+    """For each text the windows of ``MIN_WORDS`` words that hold a listed place: first ``word`` and ``key``.
+
+    One key stands for all words of the window, another for its first and last
+    ``SHINGLE`` words, which an edit between them leaves alone.
+    """
+    out = []
+    for own, at in zip(stretches.to_pylist(), places.to_pylist(), strict=True):
+        words = _laid_out(own, 1 << 32)
+        n = len(words) - MIN_WORDS + 1
+        if n < 1:
+            out.append([])
+            continue
+        at = np.array(at, np.int64)
+        start = np.unique(at[:, None] - np.arange(MIN_WORDS - ANCHOR + 1))
+        start = start[(start >= 0) & (start < n)]
+        window = words[start[:, None] + np.arange(MIN_WORDS)]
+        whole, ends = np.zeros(len(start), np.uint64), np.ones(len(start), np.uint64)
+        for k in range(MIN_WORDS):
+            whole = mix(whole * _STEP + window[:, k])
+            if k < SHINGLE or k >= MIN_WORDS - SHINGLE:
+                ends = mix(ends * _STEP + window[:, k])
+        keys = np.concatenate([whole, ends]).view(np.int64)
+        out.append([{"word": w, "key": k} for w, k in zip(np.tile(start, 2).tolist(), keys.tolist(), strict=True)])
+    return pa.array(out, pa.list_(pa.struct([("word", pa.int32()), ("key", pa.int64())])))
 
 
 def _anchor_column(text: Column) -> Column:
@@ -164,23 +200,52 @@ def _passage_column(left: Column, right: Column, seeds: Column) -> Column:
     def compared(a: pa.Array, b: pa.Array, places: pa.Array) -> pa.Array:
         return _compare(a, b, places)
 
-    kind = "array<struct<word:int,n_words:int,seed:int,leader_seed:int>>"
-    return F.arrow_udf(compared, kind)(left, right, seeds)
+    kind = "struct<found:array<struct<word:int,n_words:int,seed:int,leader_seed:int>>,missed:array<int>>"
+    return F.arrow_udf(compared, kind).asNondeterministic()(left, right, seeds)
 
 
-def _repeats(docs: DataFrame) -> DataFrame:
-    """Stretches ``word, n_words`` of ``id`` that stand in the earlier document ``leader`` too."""
-    cut = in_small_batches(docs).select("id", F.explode(_anchor_column(F.col("text"))).alias("p"))
+def _window_column(around: Column, places: Column) -> Column:
+    def keyed(stretches: pa.Array, at: pa.Array) -> pa.Array:
+        return passage_windows(stretches, at)
+
+    return F.arrow_udf(keyed, "array<struct<word:int,key:bigint>>")(around, places)
+
+
+def _met(keyed: DataFrame) -> DataFrame:
+    """Pairs ``id, leader`` with the places (``seeds``) of the keys they share; ``leader`` is the earliest with a key.
+
+    A leader that has a key at further places is paired with itself.
+    """
     # Both the leaders and the join below read this one shuffle. The join would add the filter to its side alone and so undo that.
-    keyed = cut.select("id", "p.word", "p.key")
     keyed = keyed.filter("id IS NOT NULL AND key IS NOT NULL").repartition("key")
     leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last")).filter("first.id < last")
-    met = keyed.join(leaders, "key").filter("id > first.id")
-    pairs = stored(
-        met.groupBy("id", F.col("first.id").alias("leader"))
-        .agg(F.collect_set(F.struct("word", F.col("first.word").alias("leader_word"))).alias("seeds")),
-        "anchor-pairs",
+    met = keyed.join(leaders, "key").filter("id > first.id OR word > first.word")
+    seed = F.struct("word", F.col("first.word").alias("leader_word"))
+    return met.groupBy("id", F.col("first.id").alias("leader")).agg(F.collect_set(seed).alias("seeds"))
+
+
+def _compared(pairs: DataFrame, needed: DataFrame) -> DataFrame:
+    """``id, leader, found, missed`` for the pairs of different documents."""
+    both = pairs.filter("id != leader").join(needed.withColumnRenamed("around", "left"), "id").join(
+        needed.select(F.col("id").alias("leader"), F.col("around").alias("right")), "leader"
     )
+    return both.select("id", "leader", _passage_column(F.col("left"), F.col("right"), F.col("seeds")).alias("c")).select("id", "leader", "c.*")
+
+
+def _met_again(pairs: DataFrame, compared: DataFrame, needed: DataFrame) -> DataFrame:
+    """Pairs that share a window of ``MIN_WORDS`` words around an anchor whose leader was unlike one of its documents."""
+    unlike = compared.select("leader", F.explode("missed").alias("leader_word")).distinct()
+    members = pairs.select("id", "leader", F.inline("seeds")).join(unlike, ["leader", "leader_word"]).select("id", "word")
+    members = members.unionByName(unlike.select(F.col("leader").alias("id"), F.col("leader_word").alias("word")))
+    places = members.groupBy("id").agg(F.collect_set("word").alias("places"))
+    windows = needed.join(places, "id").select("id", F.explode(_window_column(F.col("around"), F.col("places"))).alias("w"))
+    return _met(windows.select("id", "w.word", "w.key"))
+
+
+def _repeats(docs: DataFrame) -> DataFrame:
+    """Stretches ``word, n_words`` of ``id`` that stand in the earlier document ``leader`` too."""
+    cut = in_small_batches(docs).select("id", F.explode(_anchor_column(F.col("text"))).alias("p"))
+    pairs = stored(_met(cut.select("id", "p.word", "p.key")), "anchor-pairs")
     met_places = pairs.select("id", F.explode("seeds.word").alias("word")).unionByName(
         pairs.select(F.col("leader").alias("id"), F.explode("seeds.leader_word").alias("word"))
     )
@@ -189,11 +254,10 @@ def _repeats(docs: DataFrame) -> DataFrame:
     near, _ = split_by_ids(docs, "id", places.select("place_id"))
     around = near.join(places, F.col("id") == F.col("place_id")).select("id", _surroundings_column(F.col("text"), F.col("places")).alias("around"))
     needed = stored(around.dropDuplicates(["id"]), "passage-surroundings")
-    both = pairs.join(needed.withColumnRenamed("around", "left"), "id").join(
-        needed.select(F.col("id").alias("leader"), F.col("around").alias("right")), "leader"
-    )
-    found = both.select("id", "leader", F.explode(_passage_column(F.col("left"), F.col("right"), F.col("seeds"))).alias("p"))
-    return stored(found.select("id", "leader", "p.*"), "repeats")
+    compared = stored(_compared(pairs, needed), "compared-passages")
+    again = _compared(stored(_met_again(pairs, compared, needed), "window-pairs"), needed)
+    found = compared.select("id", "leader", F.inline("found")).unionByName(again.select("id", "leader", F.inline("found")))
+    return stored(found.distinct(), "repeats")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

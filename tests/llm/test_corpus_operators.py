@@ -127,6 +127,19 @@ def test_edited_passages_are_found_like_by_brute_force(spark):
     assert found <= accepted and len(found) >= 0.99 * len(accepted)
 
 
+def test_longer_passages_around_a_common_line_are_found(spark):
+    rng = random.Random(15)
+    line = words(rng, 46)
+    texts = [f"{words(rng, 60)} {line}"]
+    for i in range(40):
+        longer = f"{words(rng, 5)} {line}".split()
+        copy = longer if i % 2 else [*longer[:14], "edit", *longer[15:]]
+        texts += [" ".join([words(rng, 60), *side]) for side in (longer, copy)]
+    removed = repeated_passages.repeated_passages(documents(spark, texts)).filter("removed").collect()
+    assert {r["doc_id"] for r in removed} == set(range(2, 81, 2))
+    assert all((r["word"], r["n_words"]) == (60, 51) for r in removed)
+
+
 def test_components_of_a_path_a_star_and_odd_links(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (5, 4)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
