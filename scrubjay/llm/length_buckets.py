@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubjay.llm.text_arrays import split_words, text_slices
 from scrubjay.llm.work_tables import in_small_batches
 
 MAX_LENGTH = 4096
@@ -15,16 +13,6 @@ BUCKETS = 16
 BATCH_TOKENS = 65_536
 
 
-def word_count(text: Column) -> Column:
-    """Number of words; 0 for NULL."""
-
-    def counted(texts: pa.Array) -> pa.Array:
-        parts = [np.diff(split_words(part).first) for part in text_slices(texts)]
-        return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
-
-    return F.arrow_udf(counted, "bigint").asNondeterministic()(text)
-
-
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length buckets that pad least, by dynamic programming.
 

@@ -32,6 +32,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its measurements, failed rules and the verdict of the current prose policy."""
     ledger = quality_ledger.build_ledger(_table(spark, folder, "documents"))
@@ -70,8 +74,9 @@ def language_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the place of each of its pieces in batches of 65,536 words."""
-    return length_buckets.pack(docs.select("doc_id", length_buckets.word_count(F.col("text")).alias("length")))
+    """``doc_id`` and the place of each of its pieces in batches of 65,536 tokens."""
+    length = token_files.token_length(F.col("text"), _tokenizer("byte_bpe_50k.json"))
+    return length_buckets.pack(in_small_batches(docs).select("doc_id", length.alias("length")))
 
 
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,10 +84,6 @@ def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
     return packed(_table(spark, folder, "documents"))
 
 
-def _tokenizer(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
     docs = in_small_batches(_table(spark, folder, "documents"))

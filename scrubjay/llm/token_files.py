@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -88,8 +88,8 @@ class TextEncoder:
         self._known = np.insert(self._known, place, keys)
         self._begin, self._length = np.insert(self._begin, place, begin), np.insert(self._length, place, length)
 
-    def ids(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a slice, ``END_ID`` after each text, and the number of ids of each text."""
+    def _units(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """The remembered piece and the text of every piece of a slice; new pieces are encoded."""
         start, end, owner = text_units(part)
         keys, first, each = np.unique(span_hashes(part, start, end), return_index=True, return_inverse=True)
         if len(self._known) > MAX_REMEMBERED:
@@ -100,7 +100,22 @@ class TextEncoder:
         if len(new):
             spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
             self._learn(place[new], keys[new], [data[a:b].decode() for a, b in spans])
-        unit = np.searchsorted(self._known, keys)[each]
+        return np.searchsorted(self._known, keys)[each], owner
+
+    def lengths(self, part: TextSlice) -> np.ndarray:
+        """Number of ids of each text of a slice, without an end mark."""
+        unit, owner = self._units(part)
+        length = self._length[unit]
+        whole = np.unique(owner[length < 0])
+        out = np.bincount(owner, weights=np.maximum(length, 0), minlength=len(part)).astype(np.int64)
+        texts = [part.data[part.bounds[i] : part.bounds[i + 1]].tobytes().decode() for i in whole]
+        out[whole] = [len(ids) for ids in self._encode(texts)]
+        return out
+
+    def ids(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a slice, ``END_ID`` after each text, and the number of ids of each text."""
+        unit, owner = self._units(part)
+        data = part.data.tobytes()
         length = self._length[unit]
         whole = np.unique(owner[length < 0])
         length = np.where(np.isin(owner, whole), 0, length)
@@ -119,6 +134,18 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def token_length(text: Column, tokenizer_file: str) -> Column:
+    """Number of ids of each text under a byte-level tokenizer, without an end mark; 0 for NULL."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+
+    def counted(texts: pa.Array) -> pa.Array:
+        parts = [_encoder(definition).lengths(part) for part in text_slices(texts)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
+
+    return F.arrow_udf(counted, "bigint").asNondeterministic()(text)
+
+
 def _tokenized(docs: DataFrame, definition: str) -> DataFrame:
     """Blocks of consecutive documents in id order, with their plain ids (``raw``)."""
     small = Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16

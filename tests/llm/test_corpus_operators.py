@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm import (
     components, domain_mixing, hamming_search, huffman, length_buckets, license_scan, near_duplicates,
-    preference_scores, quality_ledger, repeated_passages, token_counts, token_files,
+    preference_scores, quality_ledger, queries, repeated_passages, token_counts, token_files,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -178,6 +178,15 @@ def test_boundaries_pad_least(spark):
     assert len({(r["padded_length"], r["batch"], r["slot"]) for r in rows}) == len(rows)
 
 
+def test_batches_hold_tokens_not_words(spark, odd_texts, tokenizer_dir):
+    library = token_files.Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    texts = [*odd_texts, "a  \n b<|endoftext|>", "x\u00a0 y", "unbroken" * 2000]
+    sizes = Counter()
+    for r in queries.packed(documents(spark, texts)).collect():
+        sizes[r["doc_id"]] += r["piece_length"]
+    assert sizes == Counter({i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)})
+
+
 def test_token_counts_match_the_library(odd_texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library = token_counts.Tokenizer.from_file(path)
