@@ -31,7 +31,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of scarce languages until the languages have their target shares; none is dropped."""
     labelled = queries.language_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return domain_mixing.mix_documents(docs, labelled, queries.LANGUAGE_SHARES, least=1.0)
+    return domain_mixing.mix_documents(docs, labelled, queries.LANGUAGE_SHARES, least=1.0, n_tokens=queries.token_length())
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A document may belong to several domains in part.  A classifier learnt from a
 labelled table gives each document a posterior over the domains; document rates are
 then fitted so that the expected tokens of each domain meet their targets.
-Tokens are counted as words.
+Without token counts, words stand for tokens.
 """
 
 from __future__ import annotations
@@ -103,8 +103,11 @@ def _rate(steps: list[list[float]], least: float) -> Column:
 def mixing_rates(
     docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0,
     id_col: str = "doc_id", text_col: str = "text", max_labelled: int = MAX_LABELLED,
+    n_tokens: Column | None = None,
 ) -> DataFrame:
-    """``id_col, n_words, posterior, rate, copies`` for every row of ``docs``.
+    """``id_col, n_words, n_tokens, posterior, rate, copies`` for every row of ``docs``.
+
+    ``n_tokens`` counts a row's tokens; its words count where it is not given.
 
     ``labelled`` has ``id_col`` and ``domain``.  ``targets`` gives each domain's share
     of all tokens; domains without one share nothing, and targets of domains that no
@@ -117,10 +120,13 @@ def mixing_rates(
     Texts without words, NULL ones too, keep rate 1.  With no labelled row or no word at
     all every rate is 1.  Repeated rows count and are rated each on its own.
     """
+    counted = [] if n_tokens is None else [n_tokens.alias("n_tokens")]
     plain = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     domains, model = fit_domains(plain, labelled.select(F.col(id_col).alias("id"), "domain"), max_labelled)
-    judged = stored(plain.select("id", _posterior_column(F.col("text"), model).alias("j")).select("id", "j.*"), "posteriors")
-    sums = [F.sum(F.col("n_words") * F.col("posterior")[k] * F.col("rate")) for k in range(len(model))]
+    posterior = _posterior_column(F.col(text_col), model).alias("j")
+    judged = docs.select(F.col(id_col).alias("id"), posterior, *counted).select("id", "j.*", *(["n_tokens"] if counted else []))
+    judged = stored(judged if counted else judged.withColumn("n_tokens", F.col("n_words")), "posteriors")
+    sums = [F.sum(F.when(F.col("n_words") > 0, F.col("n_tokens")).otherwise(0) * F.col("posterior")[k] * F.col("rate")) for k in range(len(model))]
     totals = lambda steps: np.array(judged.withColumn("rate", _rate(steps, least)).agg(*sums).first(), float)
     steps: list[list[float]] = []
     goal = np.array([max(0.0, targets.get(name, 0.0)) for name in domains])
@@ -139,14 +145,15 @@ def mixing_rates(
     chance = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     rated = judged.withColumn("rate", rate)
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).alias("copies")
-    return rated.select(F.col("id").alias(id_col), "n_words", "posterior", "rate", copies)
+    return rated.select(F.col("id").alias(id_col), "n_words", "n_tokens", "posterior", "rate", copies)
 
 
 def mix_documents(
-    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, id_col: str = "doc_id", text_col: str = "text",
+    n_tokens: Column | None = None,
 ) -> DataFrame:
     """``docs`` with each row as often as its ``copies`` say; ids must be unique for exact counts."""
-    rates = mixing_rates(docs, labelled, targets, least, id_col, text_col)
+    rates = mixing_rates(docs, labelled, targets, least, id_col, text_col, n_tokens=n_tokens)
     copies = rates.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
     changed = stored(copies.filter("_copies != 1"), "copies")
     near, rest = split_by_ids(docs, id_col, changed.select("_id"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.llm import (
@@ -24,7 +24,7 @@ from scrubjay.llm import (
 from scrubjay.llm.work_tables import in_small_batches
 from scrubjay.session import new_workspace, prepare
 
-#: Share of all words that each language should have.
+#: Share of all tokens that each language should have.
 LANGUAGE_SHARES = {"en": 0.52, "de": 0.17, "fr": 0.17, "es": 0.14}
 
 
@@ -70,13 +70,17 @@ def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def language_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its language posterior and the sampling rate that gives the languages their target shares."""
     docs = _table(spark, folder, "documents")
-    return domain_mixing.mixing_rates(docs, language_labels(docs, _table(spark, folder, "labels")), LANGUAGE_SHARES)
+    return domain_mixing.mixing_rates(docs, language_labels(docs, _table(spark, folder, "labels")), LANGUAGE_SHARES, n_tokens=token_length())
+
+
+def token_length() -> Column:
+    """Tokens of ``text`` in the vocabulary that the token files use."""
+    return token_files.token_length(F.col("text"), _tokenizer("byte_bpe_50k.json"))
 
 
 def packed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the place of each of its pieces in batches of 65,536 tokens."""
-    length = token_files.token_length(F.col("text"), _tokenizer("byte_bpe_50k.json"))
-    return length_buckets.pack(in_small_batches(docs).select("doc_id", length.alias("length")))
+    return length_buckets.pack(in_small_batches(docs).select("doc_id", token_length().alias("length")))
 
 
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,6 +160,17 @@ def test_mixing_meets_targets(spark):
     assert {r["doc_id"] for r in mixed.collect()} == set(range(82)) and mixed.columns == docs.columns
 
 
+def test_mixing_targets_count_tokens(spark, tokenizer_dir):
+    rng = random.Random(16)
+    short, long = "the of and to in is".split(), words(rng, 30, "wxyz").split()
+    docs = documents(spark, [" ".join(rng.choices(long if i % 2 else short, k=40)) for i in range(80)])
+    labelled = docs.select("doc_id", (F.col("doc_id") % 2).cast("string").alias("domain"))
+    rates = domain_mixing.mixing_rates(docs, labelled, {"0": 0.5, "1": 0.5}, n_tokens=queries.token_length()).collect()
+    totals = [sum(r["rate"] * r["n_tokens"] for r in rates if r["doc_id"] % 2 == k) for k in (0, 1)]
+    assert totals[0] == pytest.approx(totals[1], rel=0.03)
+    assert sum(r["n_tokens"] for r in rates) > 1.5 * sum(r["n_words"] for r in rates)
+
+
 def test_boundaries_pad_least(spark):
     rng = np.random.default_rng(9)
     lengths, counts = np.arange(1, 9), rng.integers(1, 50, 8)
