@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubjay.llm.text_arrays import TextSlice, span_hashes, split_words, sum_by_text, text_slices
+from scrubjay.llm.text_arrays import TextSlice, Words, distinct_spans, split_words, sum_by_text, text_slices
 from scrubjay.llm.work_tables import in_small_batches
 
 WINDOW = 8
@@ -77,7 +77,7 @@ _LOWER = np.zeros(256, bool)
 _LOWER[ord("a") : ord("z") + 1] = True
 
 
-def _repeated_window_words(words, n_texts: int) -> np.ndarray:
+def _repeated_window_words(words: Words, n_texts: int) -> np.ndarray:
     """Per text, the words inside any window of eight words that the text holds at least twice."""
     keys, whole = words.windows(WINDOW)
     at = np.flatnonzero(whole)
@@ -86,15 +86,19 @@ def _repeated_window_words(words, n_texts: int) -> np.ndarray:
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(repeated):
         return np.zeros(n_texts, np.int64)
-    # Texts with no repeat are left out before the costlier membership test.
+    # Equal fingerprints only pick the windows that are then compared word by word.
     suspects = at[np.isin(keys, np.unique(repeated))]
-    steps = np.zeros(len(words.hash) + 1, np.int64)
+    content = np.column_stack([words.text[suspects], words.code[suspects[:, None] + np.arange(WINDOW)]]).astype(np.int32)
+    rows = pa.Array.from_buffers(pa.binary(4 * content.shape[1]), len(content), [None, pa.py_buffer(np.ascontiguousarray(content))])
+    same = rows.dictionary_encode().indices.to_numpy()
+    suspects = suspects[np.bincount(same)[same] > 1]
+    steps = np.zeros(len(words.code) + 1, np.int64)
     np.add.at(steps, suspects, 1)
     np.add.at(steps, suspects + WINDOW, -1)
     return sum_by_text(np.cumsum(steps)[:-1] > 0, words.first)
 
 
-def _repeated_lines(part: TextSlice, words, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_lines(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per text, its lines with a word, and those of them equal to an earlier line."""
     breaks = np.flatnonzero(part.data == 0x0A)
     start = np.union1d(part.bounds[:-1], breaks + 1)
@@ -105,21 +109,20 @@ def _repeated_lines(part: TextSlice, words, prefix: np.ndarray) -> tuple[np.ndar
     end = end - line_break
     filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
     start, end, text = start[filled], end[filled], text[filled]
-    key = span_hashes(part, start, end, prefix)
-    order = np.lexsort((key, text))
-    again = (key[order][1:] == key[order][:-1]) & (text[order][1:] == text[order][:-1])
+    _, code = distinct_spans(part, start, end)
     n = len(part)
-    return np.bincount(text, minlength=n), np.bincount(text[order][1:][again], minlength=n)
+    lines = np.bincount(text, minlength=n)
+    different = np.unique(text.astype(np.int64) << 32 | code) >> 32
+    return lines, lines - np.bincount(different, minlength=n)
 
 
 def measure_slice(part: TextSlice) -> dict[str, np.ndarray]:
-    prefix = part.prefix_hashes()
-    words = split_words(part, prefix)
+    words = split_words(part)
     per_text = lambda flags: sum_by_text(flags, part.bounds)
     has = lambda table: np.add.reduceat(np.append(table[part.data], False), words.start, dtype=np.int64)[: len(words.start)] if len(words.start) else np.zeros(0, np.int64)
     upper, lower = has(_UPPER), has(_LOWER)
     shouts = part.data[words.end - 1] == ord("!") if len(words.end) else np.zeros(0, bool)
-    lines, repeated_lines = _repeated_lines(part, words, prefix)
+    lines, repeated_lines = _repeated_lines(part, words)
     solid = np.zeros(len(part.data) + 1, np.int8)
     np.add.at(solid, words.start, 1)
     np.add.at(solid, words.end, -1)

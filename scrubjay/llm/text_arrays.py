@@ -2,18 +2,20 @@
 
 A word is a maximal run of bytes other than space and the control characters
 tab to carriage return.  Those separators are single bytes in UTF-8, so a text
-can be split without decoding it.  Each word, line or word window gets a 64-bit
-fingerprint; equal fingerprints are taken for equal content (two different
-pieces of a text agree with a chance of about 2**-50).
+can be split without decoding it.  Equal words of a slice share a ``code``, found
+by comparing their bytes.  Between slices and workers words are compared by a 64-bit
+fingerprint: among a billion different words a pair agrees with a chance of about 3%.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 2_000_000
 
@@ -21,17 +23,6 @@ SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = 0x9E3779B97F4A7C15 | 5
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**64 - 1, 256, dtype=np.uint64)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
-
-
-def _powers_of(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 16), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -51,12 +42,6 @@ class TextSlice:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def prefix_hashes(self) -> np.ndarray:
-        """Running polynomial hash before each byte, one entry more than bytes."""
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _powers_of(_BASE, len(self.data)), out=out[1:])
-        return out
-
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """The texts in order, in slices of about ``max_bytes``; one longer text is a slice of its own. NULL reads as empty."""
@@ -77,6 +62,18 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextS
         row = end
 
 
+def distinct_spans(part: TextSlice, start: np.ndarray, end: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The different contents of the spans and, for each span, which of them it has.  Spans ascend, aren't empty and don't overlap."""
+    steps = np.zeros(len(part.data) + 1, np.int8)
+    steps[start] += 1
+    steps[end] -= 1
+    inside = np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
+    offsets = np.append(0, np.cumsum(end - start))
+    spans = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(part.data[inside])])
+    coded = spans.dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
 @dataclass
 class Words:
     """Words of a slice of texts, in order."""
@@ -84,12 +81,18 @@ class Words:
     text: np.ndarray  # the text each word belongs to
     start: np.ndarray  # first byte
     end: np.ndarray  # byte after the last
-    hash: np.ndarray  # 64-bit fingerprint
+    distinct: list[bytes]  # the different words of the slice
+    code: np.ndarray  # which of them each word is
     first: np.ndarray  # for each text, its first word; one entry more than texts
 
+    @cached_property
+    def hash(self) -> np.ndarray:
+        """64-bit fingerprints, the same in every slice and worker."""
+        return np.fromiter(map(xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct))[self.code]
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Fingerprints of the windows of ``size`` words that begin at each word, and which of them lie in one text."""
-        n = len(self.hash)
+        n = len(self.code)
         out = np.zeros(n, np.uint64)
         whole = np.zeros(n, bool)
         if n >= size:
@@ -101,7 +104,7 @@ class Words:
         return out, whole
 
 
-def split_words(part: TextSlice, prefix: np.ndarray | None = None) -> Words:
+def split_words(part: TextSlice) -> Words:
     """The words of every text of the slice."""
     solid = ~SEPARATOR[part.data]
     begins = solid.copy()
@@ -117,14 +120,7 @@ def split_words(part: TextSlice, prefix: np.ndarray | None = None) -> Words:
     end = np.flatnonzero(ends) + 1
     first = np.searchsorted(start, part.bounds)
     text = np.repeat(np.arange(len(part)), np.diff(first))
-    return Words(text, start, end, span_hashes(part, start, end, prefix), first)
-
-
-def span_hashes(part: TextSlice, start: np.ndarray, end: np.ndarray, prefix: np.ndarray | None = None) -> np.ndarray:
-    """Fingerprints of byte spans, equal for equal bytes wherever they stand."""
-    prefix = part.prefix_hashes() if prefix is None else prefix
-    shift = _powers_of(_INVERSE, len(part.data) + 1)
-    return mix((prefix[end] - prefix[start]) * shift[start] + (end - start).astype(np.uint64))
+    return Words(text, start, end, *distinct_spans(part, start, end), first)
 
 
 def sum_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

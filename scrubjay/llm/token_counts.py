@@ -19,10 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scrubjay.llm.text_arrays import TextSlice, Words, split_words, sum_by_text, text_slices
+from scrubjay.llm.text_arrays import Words, split_words, sum_by_text, text_slices
 
-#: Words whose counts a worker remembers; it starts anew beyond.
-MAX_REMEMBERED = 2_000_000
+#: Words, and bytes of words, whose counts a worker remembers; it starts anew beyond.
+MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 500_000, 20_000_000
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -65,10 +65,8 @@ class WordCounter:
         special = [re.escape(t["content"]) for t in rules["added_tokens"]]
         self._special = re.compile("|".join(special)) if special else None
         self._piece = lru_cache(1_000_000)(lambda piece: merged_length([*piece[:-1], piece[-1] + suffix], ranks))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._counts: dict[bytes, int] = {}
+        self._bytes = 0
 
     def _plain(self, text: str) -> int:
         text = self._normalizer.normalize_str(text) if self._normalizer else text
@@ -81,21 +79,16 @@ class WordCounter:
             return self._plain(word)
         return len(found) + sum(self._plain(part) for part in self._special.split(word) if part)
 
-    def counts(self, part: TextSlice, words: Words) -> np.ndarray:
+    def counts(self, words: Words) -> np.ndarray:
         """Tokens of each word of a slice."""
-        distinct, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self._known) > MAX_REMEMBERED:
-            self._forget()
-        place = np.searchsorted(self._known, distinct)
-        known = np.append(self._known, np.uint64(0))[place] == distinct
-        known &= place < len(self._known)
-        new = np.flatnonzero(~known)
-        spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
-        data = part.data.tobytes()
-        fresh = np.fromiter((self.count(data[a:b].decode()) for a, b in spans), np.int64, len(new))
-        self._known = np.insert(self._known, place[new], distinct[new])
-        self._counts = np.insert(self._counts, place[new], fresh)
-        return self._counts[np.searchsorted(self._known, distinct)][each]
+        if len(self._counts) > MAX_REMEMBERED or self._bytes > MAX_REMEMBERED_BYTES:
+            self._counts, self._bytes = {}, 0
+        known = self._counts
+        for word in words.distinct:
+            if word not in known:
+                known[word] = self.count(word.decode())
+                self._bytes += len(word)
+        return np.fromiter(map(known.__getitem__, words.distinct), np.int64, len(words.distinct))[words.code]
 
 
 @lru_cache(2)
@@ -109,7 +102,7 @@ def count_texts(texts: pa.Array, definition: str) -> pa.Array:
     for part in text_slices(texts):
         words = split_words(part)
         sizes.append(np.diff(part.bounds))
-        tokens.append(sum_by_text(counter.counts(part, words), words.first))
+        tokens.append(sum_by_text(counter.counts(words), words.first))
     columns = [pa.array(np.concatenate(c) if c else np.zeros(0, np.int64), pa.int64()) for c in (sizes, tokens)]
     return pa.StructArray.from_arrays(columns, names=["n_bytes", "n_tokens"])
 

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scrubjay.llm import huffman
-from scrubjay.llm.text_arrays import TextSlice, span_hashes, split_words, text_slices
+from scrubjay.llm.text_arrays import TextSlice, distinct_spans, split_words, text_slices
 from scrubjay.llm.work_tables import in_small_batches, stored
 
 END_ID = 0
-#: Pieces of text whose ids a worker remembers; it starts anew beyond.
-MAX_REMEMBERED = 2_000_000
+#: Pieces of text, and bytes of them, whose ids a worker remembers; it starts anew beyond.
+MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 500_000, 20_000_000
 #: White space other than the separators of words, or the start of a special token: what stands around these matters.
 _OTHER_SPACE = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _UNSAFE = re.compile("[" + "".join(map(chr, _OTHER_SPACE)) + r"]|<\|")
@@ -59,22 +59,31 @@ def text_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[order], ends[order], owner[order]
 
 
+def word_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of the words: all that a tokenizer sees if it drops white space."""
+    words = split_words(part)
+    return words.start, words.end, words.text
+
+
 class TextEncoder:
     """Ids of texts as the tokenizers library gives them, each distinct piece of text encoded once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._drops_space = not self._encode([" "])[0]
         self._forget()
 
     def _forget(self) -> None:
-        self._known = np.zeros(0, np.uint64)
+        self._known: dict[bytes, int] = {}
+        self._bytes = 0
         self._begin, self._length = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._pool, self._filled = np.zeros(1 << 20, np.uint32), 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, place: np.ndarray, keys: np.ndarray, texts: list[str]) -> None:
+    def _learn(self, pieces: list[bytes]) -> None:
+        texts = [piece.decode() for piece in pieces]
         encoded = self._encode(texts)
         length = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(length.sum()))
@@ -84,23 +93,21 @@ class TextEncoder:
         begin = self._filled + np.cumsum(length) - length
         self._filled += len(ids)
         # A length of -1 marks a piece that must be encoded with its surroundings.
-        length[[bool(_UNSAFE.search(t)) for t in texts]] = -1
-        self._known = np.insert(self._known, place, keys)
-        self._begin, self._length = np.insert(self._begin, place, begin), np.insert(self._length, place, length)
+        if not self._drops_space:
+            length[[bool(_UNSAFE.search(t)) for t in texts]] = -1
+        self._known.update(zip(pieces, range(len(self._length), len(self._length) + len(pieces)), strict=True))
+        self._bytes += sum(map(len, pieces))
+        self._begin, self._length = np.append(self._begin, begin), np.append(self._length, length)
 
     def _units(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """The remembered piece and the text of every piece of a slice; new pieces are encoded."""
-        start, end, owner = text_units(part)
-        keys, first, each = np.unique(span_hashes(part, start, end), return_index=True, return_inverse=True)
-        if len(self._known) > MAX_REMEMBERED:
+        start, end, owner = word_units(part) if self._drops_space else text_units(part)
+        pieces, each = distinct_spans(part, start, end)
+        if len(self._known) > MAX_REMEMBERED or self._bytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        place = np.searchsorted(self._known, keys)
-        new = np.flatnonzero(np.append(self._known, ~keys[-1:] if len(keys) else np.zeros(1, np.uint64))[place] != keys)
-        data = part.data.tobytes()
-        if len(new):
-            spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
-            self._learn(place[new], keys[new], [data[a:b].decode() for a, b in spans])
-        return np.searchsorted(self._known, keys)[each], owner
+        if new := [piece for piece in pieces if piece not in self._known]:
+            self._learn(new)
+        return np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))[each], owner
 
     def lengths(self, part: TextSlice) -> np.ndarray:
         """Number of ids of each text of a slice, without an end mark."""
@@ -135,7 +142,7 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 def token_length(text: Column, tokenizer_file: str) -> Column:
-    """Number of ids of each text under a byte-level tokenizer, without an end mark; 0 for NULL."""
+    """Number of ids of each text, without an end mark; 0 for NULL."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 

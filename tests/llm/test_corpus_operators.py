@@ -37,7 +37,15 @@ def documents(spark, texts):
 @pytest.fixture(scope="module")
 def odd_texts():
     rng = random.Random(5)
-    return [None, "", " \n ", "a", "é" * 50_000, words(rng, 30), words(rng, 30), "the " * 400]
+    return [None, "", " \n ", "a", "é" * 50_000, words(rng, 30), words(rng, 30), "the " * 400, "\n".join(twins()), "\n".join([*twins(), twins()[0]])]
+
+
+def twins() -> list[str]:
+    """Two different words that a polynomial hash modulo a power of two can't tell apart."""
+    first = "a"
+    for _ in range(10):
+        first += first.translate({97: "b", 98: "a"})
+    return [first, first.translate({97: "b", 98: "a"})]
 
 
 @pytest.fixture(scope="module")
