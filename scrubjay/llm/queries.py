@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm import (
     domain_mixing,
+    grouped_packing,
     hamming_search,
     length_buckets,
+    lexical_search,
     near_duplicates,
     preference_scores,
     quality_ledger,
@@ -115,3 +117,13 @@ def document_preference_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"))
     scores = preference_scores.preference_scores(_table(spark, folder, "documents"), labels, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in training sequences of 2,048 tokens, as few as possible; only longer documents are cut."""
+    return grouped_packing.pack(grouped_packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words, to look for leaked test items."""
+    return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

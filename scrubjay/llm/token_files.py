@@ -137,7 +137,7 @@ class TextEncoder:
 
 
 @lru_cache(2)
-def _encoder(definition: str) -> TextEncoder:
+def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
@@ -147,7 +147,7 @@ def token_length(text: Column, tokenizer_file: str) -> Column:
         definition = file.read()
 
     def counted(texts: pa.Array) -> pa.Array:
-        parts = [_encoder(definition).lengths(part) for part in text_slices(texts)]
+        parts = [text_encoder(definition).lengths(part) for part in text_slices(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
 
     return F.arrow_udf(counted, "bigint").asNondeterministic()(text)
@@ -162,7 +162,7 @@ def _tokenized(docs: DataFrame, definition: str) -> DataFrame:
         for batch in batches:
             docs_of_batch, row = batch.column("doc_id"), 0
             for part in text_slices(batch.column("text")):
-                ids, per_text = _encoder(definition).ids(part)
+                ids, per_text = text_encoder(definition).ids(part)
                 yield pa.record_batch({
                     "part": pa.array([partition], pa.int32()), "before": pa.array([before], pa.int64()),
                     "doc_ids": pa.array([docs_of_batch[row : row + len(part)].to_pylist()], pa.list_(pa.int64())),
