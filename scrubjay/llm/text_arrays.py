@@ -71,20 +71,33 @@ def distinct_spans(part: TextSlice, start: np.ndarray, end: np.ndarray) -> tuple
     offsets = np.append(0, np.cumsum(end - start))
     spans = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(part.data[inside])])
     coded = spans.dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
 
 
 @dataclass
 class Words:
     """Words of a slice of texts, in order."""
 
+    part: TextSlice
     text: np.ndarray  # the text each word belongs to
     start: np.ndarray  # first byte
     end: np.ndarray  # byte after the last
-    distinct: list[bytes]  # the different words of the slice
-    code: np.ndarray  # which of them each word is
     first: np.ndarray  # for each text, its first word; one entry more than texts
 
+    @cached_property
+    def _contents(self) -> tuple[list[bytes], np.ndarray]:
+        return distinct_spans(self.part, self.start, self.end)
+
+    @property
+    def distinct(self) -> list[bytes]:
+        """The different words of the slice."""
+        return self._contents[0]
+
+    @property
+    def code(self) -> np.ndarray:
+        """Which of the different words each word is."""
+        return self._contents[1]
+
     @cached_property
     def hash(self) -> np.ndarray:
         """64-bit fingerprints, the same in every slice and worker."""
@@ -92,7 +105,7 @@ class Words:
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Fingerprints of the windows of ``size`` words that begin at each word, and which of them lie in one text."""
-        n = len(self.code)
+        n = len(self.text)
         out = np.zeros(n, np.uint64)
         whole = np.zeros(n, bool)
         if n >= size:
@@ -120,7 +133,7 @@ def split_words(part: TextSlice) -> Words:
     end = np.flatnonzero(ends) + 1
     first = np.searchsorted(start, part.bounds)
     text = np.repeat(np.arange(len(part)), np.diff(first))
-    return Words(text, start, end, *distinct_spans(part, start, end), first)
+    return Words(part, text, start, end, first)
 
 
 def sum_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

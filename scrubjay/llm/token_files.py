@@ -26,7 +26,9 @@ from scrubjay.llm.work_tables import in_small_batches, stored
 
 END_ID = 0
 #: Pieces of text, and bytes of them, whose ids a worker remembers; it starts anew beyond.
-MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 500_000, 20_000_000
+MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 1_000_000, 20_000_000
+#: Pieces handed to the tokenizer at once: what it returns for each takes a hundred times the memory of its ids.
+AT_ONCE = 5_000
 #: White space other than the separators of words, or the start of a special token: what stands around these matters.
 _OTHER_SPACE = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _UNSAFE = re.compile("[" + "".join(map(chr, _OTHER_SPACE)) + r"]|<\|")
@@ -59,12 +61,6 @@ def text_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[order], ends[order], owner[order]
 
 
-def word_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text of the words: all that a tokenizer sees if it drops white space."""
-    words = split_words(part)
-    return words.start, words.end, words.text
-
-
 class TextEncoder:
     """Ids of texts as the tokenizers library gives them, each distinct piece of text encoded once."""
 
@@ -80,7 +76,8 @@ class TextEncoder:
         self._pool, self._filled = np.zeros(1 << 20, np.uint32), 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[i : i + AT_ONCE] for i in range(0, len(texts), AT_ONCE))
+        return [e.ids for part in parts for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _learn(self, pieces: list[bytes]) -> None:
         texts = [piece.decode() for piece in pieces]
@@ -101,8 +98,12 @@ class TextEncoder:
 
     def _units(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """The remembered piece and the text of every piece of a slice; new pieces are encoded."""
-        start, end, owner = word_units(part) if self._drops_space else text_units(part)
-        pieces, each = distinct_spans(part, start, end)
+        if self._drops_space:
+            words = split_words(part)
+            pieces, each, owner = words.distinct, words.code, words.text
+        else:
+            start, end, owner = text_units(part)
+            pieces, each = distinct_spans(part, start, end)
         if len(self._known) > MAX_REMEMBERED or self._bytes > MAX_REMEMBERED_BYTES:
             self._forget()
         if new := [piece for piece in pieces if piece not in self._known]:
