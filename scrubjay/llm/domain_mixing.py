@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.llm.text_arrays import split_words, text_slices
-from scrubjay.llm.work_tables import in_small_batches, split_by_ids, stored
+from scrubjay.llm.work_tables import in_small_batches, stored
 
 WORD_BITS = 14
 #: Labelled documents the classifier learns from at most.
@@ -154,9 +154,8 @@ def mix_documents(
 ) -> DataFrame:
     """``docs`` with each row as often as its ``copies`` say; ids must be unique for exact counts."""
     rates = mixing_rates(docs, labelled, targets, least, id_col, text_col, n_tokens=n_tokens)
-    copies = rates.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
-    changed = stored(copies.filter("_copies != 1"), "copies")
-    near, rest = split_by_ids(docs, id_col, changed.select("_id"))
-    joined = near.join(changed, near[id_col] == F.col("_id"), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    repeated = F.explode(F.expr("array_repeat(0, cast(_copies as int))")).alias("_copy")
-    return rest.unionByName(joined.select(*[near[c] for c in docs.columns], repeated).drop("_copy"))
+    copies = stored(rates.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies")).filter("copies != 1"), "copies")
+    # The row travels as one value, so that none of its columns can clash with a name used here.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(copies, "id", "left")
+    again = F.expr("explode(array_repeat(row, cast(coalesce(copies, 1) as int)))")
+    return rows.select(again.alias("row")).select("row.*")

@@ -1,73 +1,90 @@
 """Exact nearest binary codes by incremental multi-index hashing.
 
-A 64-bit code is cut into segments.  Two codes that differ in d bits agree up to d // m
+A code is cut into segments.  Two codes that differ in d bits agree up to d // m
 bits in one of m segments, so looking up all segment values within a growing radius
 finds every code within a growing distance.  A query is finished once its k-th
 nearest verified neighbour lies within the distance searched in full.
+
+A code is an array of 64-bit numbers, as many as its bits need.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubjay.llm.work_tables import stored
 
-CODE_BITS = 64
+WORD = 64
 
 
 def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 entries as a 64-bit code; NULL for a NULL vector."""
-    bits = [F.when(F.get(vector, i) > 0, F.lit(1 << i if i < 63 else -(1 << 63)).cast("long")).otherwise(0) for i in range(CODE_BITS)]
-    code = bits[0]
-    for bit in bits[1:]:
-        code = code.bitwiseOR(bit)
-    return F.when(vector.isNotNull(), code)
+    """A bit for each entry of a vector, set where the entry is above 0; NULL for a NULL vector."""
+    whole = lambda n: F.lit(n).cast("long")
+    bit = lambda word, i: F.when(F.get(vector, (word * WORD + i).cast("int")) > 0, F.call_function("shiftleft", whole(1), i.cast("int"))).otherwise(whole(0))
+    code = lambda word: F.aggregate(F.sequence(whole(0), whole(WORD - 1)), whole(0), lambda bits, i: bits.bitwiseOR(bit(word, i)))
+    last = F.greatest(F.ceil(F.size(vector) / WORD) - 1, whole(0))
+    return F.when(vector.isNotNull(), F.transform(F.sequence(whole(0), last), code))
 
 
-def _segments(n_codes: int) -> list[tuple[int, int]]:
-    """First bit and width of each segment: about log2(n) bits, so that a value has few codes."""
-    m = max(2, round(CODE_BITS / max(4, n_codes.bit_length())))
-    bounds = [CODE_BITS * i // m for i in range(m + 1)]
-    return [(a, b - a) for a, b in zip(bounds, bounds[1:], strict=False)]
+def _segments(n_codes: int, words: int) -> list[tuple[int, int, int]]:
+    """Word, first bit and width of each segment: about log2(n) bits, so that a value has few codes."""
+    m = max(2, round(WORD / max(4, n_codes.bit_length())))
+    bounds = [WORD * i // m for i in range(m + 1)]
+    return [(word, a, b - a) for word in range(words) for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
-def _keys(segments: list[tuple[int, int]], radius: int, chosen: list | None = None) -> Column:
-    """Rows of segment number and value, for all values that differ from the code's in exactly ``radius`` bits."""
+def _own_values(segments: list[tuple[int, int, int]]) -> Column:
+    """Rows of segment number, value and width for a code's own segments; no bit is flipped yet."""
+    rows = [
+        F.struct(
+            F.lit(i).alias("segment"), F.shiftrightunsigned(F.get("code", F.lit(word)), low).bitwiseAND(F.lit((1 << width) - 1)).alias("value"),
+            F.lit(width).alias("width"), F.lit(-1).alias("flipped"),
+        )
+        for i, (word, low, width) in enumerate(segments)
+    ]
+    return F.inline(F.array(*rows))
 
-    def values(number: int, low: int, width: int) -> Column:
-        own = F.shiftrightunsigned("code", low).bitwiseAND(F.lit((1 << width) - 1))
-        masks = F.lit([sum(1 << b for b in bits) for bits in combinations(range(width), radius)]).cast("array<bigint>")
-        return F.transform(masks, lambda mask: F.struct(F.lit(number).alias("segment"), own.bitwiseXOR(mask).alias("value")))
 
-    return F.explode(F.concat(*[values(i, *segment) for i, segment in chosen or enumerate(segments)]))
+def _one_bit_further(probes: DataFrame) -> DataFrame:
+    """All values that differ in one more bit, each once: only bits above the last one flipped are tried."""
+    bits = F.filter(F.sequence(F.lit(0), F.col("width") - 1), lambda b: b > F.col("flipped"))
+    flipped = probes.select("query", "segment", "value", "width", F.explode(bits).alias("flipped"))
+    mask = F.expr("shiftleft(1L, flipped)")
+    return flipped.withColumn("value", F.col("value").bitwiseXOR(mask))
 
 
 def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """For each query row its ``k`` nearest other rows: ``query_id, neighbour_id, distance, rank``.
 
     ``codes`` has ``id`` and ``code``; ``is_query`` picks the queries by ``id``.  Equal
-    distances are ranked by id.  Rows with a NULL are neither found nor search.  With
-    fewer than ``k`` other rows all of them are returned.  Equal codes are looked up
-    once, and no more than ``k + 1`` of their rows can matter.
+    distances are ranked by id.  Rows with a NULL are neither found nor search, and
+    shorter codes are filled up with zeros.  With fewer than ``k`` other rows all of
+    them are returned; an empty table has no answers.  Equal codes are looked up once,
+    and no more than ``k + 1`` of their rows can matter.  Repeated rows count once.
     """
     rows = codes.select("id", "code").dropna()
+    words = rows.agg(F.max(F.size("code"))).first()[0] or 1
+    fill = F.array_repeat(F.lit(0).cast("long"), F.lit(words) - F.size("code"))
+    rows = rows.withColumn("code", F.concat("code", fill))
     first = Window.partitionBy("code").orderBy("id")
     members = rows.distinct().withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= k + 1)
     index = stored(members.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-codes")
-    segments = _segments(index.count())
-    table = stored(index.select("code", F.size("ids").alias("n"), _keys(segments, 0).alias("key")), "segment-index")
+    segments = _segments(index.count(), words)
+    table = stored(index.select("code", F.size("ids").alias("n"), _own_values(segments)).drop("width", "flipped"), "segment-index")
     queries = stored(rows.filter(is_query).distinct(), "queries")
     searching = queries.select(F.col("code").alias("query")).distinct()
-    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+    probes = searching.withColumn("code", F.col("query")).select("query", _own_values(segments))
+    differing = F.zip_with("query", "code", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    distance = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
     closer = Window.partitionBy("query").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
     found, finished = None, []
-    for radius in range(max(width for _, width in segments) + 1):
-        wide = [(i, s) for i, s in enumerate(segments) if s[1] >= radius]
-        probes = searching.withColumn("code", F.col("query")).select("query", _keys(segments, radius, wide).alias("key"))
-        met = probes.join(table, "key").select("query", "code", "n", distance.alias("distance"))
+    for radius in range(max(width for *_, width in segments) + 1):
+        if radius:
+            probes = _one_bit_further(probes.join(searching, "query", "left_semi"))
+        probes = stored(probes, "probes")
+        # Probes and index both grow with the number of codes, so neither is sent to every task.
+        met = probes.hint("merge").join(table, ["segment", "value"]).select("query", "code", "n", distance.alias("distance"))
         if found is not None:
             met = met.unionByName(found.join(searching, "query", "left_semi"))
         # A code with more than k rows nearer to the query can't be among its answers.

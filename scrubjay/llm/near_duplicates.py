@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm.components import connected_components
 from scrubjay.llm.text_arrays import Words, mix, split_words, text_slices
-from scrubjay.llm.work_tables import rows_with_ids, split_by_ids, stored
+from scrubjay.llm.work_tables import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -232,7 +232,7 @@ def _links(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """
     pairs = stored(_with_leaders(_shared_buckets(texts)), "leader-pairs")
     ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    needed = stored(rows_with_ids(docs, "id", ids).dropDuplicates(["id"]), "candidate-texts")
+    needed = stored(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     compared = stored(_compared(pairs, needed, similarity), "compared")
     missed = _missed_by_leaders(compared, texts, needed, similarity)
     return stored(compared.filter("alike").select("id", "leader").unionByName(missed), "links")
@@ -277,8 +277,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
-    """``docs`` without the rows whose near duplicate has a smaller id; the columns stay as they are."""
+    """``docs`` without the rows whose near duplicate has a smaller id; rows with a NULL id stay, and so do the columns."""
     classes = near_duplicate_classes(docs, id_col, text_col, similarity)
-    extra = stored(classes.filter(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_extra")).distinct(), "extra")
-    near, rest = split_by_ids(docs, id_col, extra)
-    return rest.unionByName(near.join(extra, near[id_col] == F.col("_extra"), "left_anti"))
+    extra = stored(classes.filter(F.col(id_col) != F.col("class_id")).select(id_col).distinct(), "extra")
+    return docs.join(extra, id_col, "left_anti").select(docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm.components import connected_components
 from scrubjay.llm.text_arrays import Words, mix, split_words, text_slices
-from scrubjay.llm.work_tables import in_small_batches, split_by_ids, stored
+from scrubjay.llm.work_tables import in_small_batches, stored
 
 #: Fewest neighbouring words that count as agreeing.
 SHINGLE = 5
@@ -251,8 +251,7 @@ def _repeats(docs: DataFrame) -> DataFrame:
     )
     places = stored(met_places.groupBy(F.col("id").alias("place_id")).agg(F.collect_set("word").alias("places")), "anchor-places")
     # Whole texts meet only their own places; what is compared between documents are the words around these.
-    near, _ = split_by_ids(docs, "id", places.select("place_id"))
-    around = near.join(places, F.col("id") == F.col("place_id")).select("id", _surroundings_column(F.col("text"), F.col("places")).alias("around"))
+    around = docs.join(places, F.col("id") == F.col("place_id")).select("id", _surroundings_column(F.col("text"), F.col("places")).alias("around"))
     needed = stored(around.dropDuplicates(["id"]), "passage-surroundings")
     compared = stored(_compared(pairs, needed), "compared-passages")
     again = _compared(stored(_met_again(pairs, compared, needed), "window-pairs"), needed)
@@ -305,21 +304,21 @@ def cut_passages(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each repeated passage left only where it stands first; documents with no word left go."""
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size_col: str = "n_chars") -> DataFrame:
+    """``docs`` with each repeated passage left only where it stands first; documents with no word left go.
+
+    The other columns stay as they are, but a column ``size_col`` gets the length of a shortened text.
+    """
     repeats = _repeats(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    cuts = repeats.groupBy(F.col("id").alias("_cut_id")).agg(F.collect_set(F.struct("word", "n_words")).alias("_cuts"))
+    cuts = stored(repeats.groupBy("id").agg(F.collect_set(F.struct("word", "n_words")).alias("cuts")), "cuts")
 
     def cut(texts: pa.Array, where: pa.Array) -> pa.Array:
         return cut_passages(texts, where)
 
-    cuts = stored(cuts, "cuts")
-    near, rest = split_by_ids(docs, id_col, cuts.select("_cut_id"))
-    joined = near.join(cuts, near[id_col] == F.col("_cut_id"), "left")
-    # Few rows pass the filter without a cut; they stay as they are.
-    unless_cut = lambda column, new: F.when(F.col("_cuts").isNull(), F.col(column)).otherwise(new)
-    shortened = joined.withColumn(text_col, unless_cut(text_col, F.arrow_udf(cut, "string").asNondeterministic()(text_col, "_cuts")))
-    if "n_chars" in docs.columns:
-        shortened = shortened.withColumn("n_chars", unless_cut("n_chars", F.length(text_col).cast(dict(docs.dtypes)["n_chars"])))
-    left = F.col("_cuts").isNull() | F.col(text_col).rlike(r"[^ \t\n\x0B\f\r]")
-    return rest.unionByName(shortened.filter(left).select(docs.columns))
+    # The row travels as one value, so that none of its columns can clash with a name used here.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(cuts, "id", "left")
+    whole = rows.filter("cuts is null").select("row.*")
+    shortened = rows.filter("cuts is not null").withColumn("text", F.arrow_udf(cut, "string").asNondeterministic()(F.col("row")[text_col], "cuts"))
+    shortened = shortened.filter(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    new = {text_col: F.col("text")} | ({size_col: F.length("text").cast(dict(docs.dtypes)[size_col])} if size_col in docs.columns else {})
+    return whole.unionByName(shortened.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scrubjay.session import new_workspace
 
 BATCH_BYTES = 8_000_000
-#: Size of an id filter: 4 MB whatever the data. It sorts out nearly all other rows up to some ten million ids.
-FILTER_BITS = 1 << 25
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
@@ -29,34 +24,3 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_workspace(df.sparkSession, label)
     in_small_batches(df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def split_by_ids(df: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``df`` as the rows that may have one of the ``ids`` (one column) and the rows that surely don't.
-
-    A join with a few of the documents then moves few texts.  The filter has one bit for
-    each of ``FILTER_BITS`` hashes, so its size is fixed; with very many ids more rows
-    pass it, which costs time and changes no result.  A row with a NULL id surely has none.
-    """
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    place = slot(F.col(ids.columns[0]))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    words = ids.dropna().groupBy((place / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
-    rows = words.toArrow()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    shared = df.sparkSession.sparkContext.broadcast(table.view(np.uint8))
-
-    def listed(slots: pa.Array) -> pa.Array:
-        n = slots.to_numpy(zero_copy_only=False)
-        return pa.array((shared.value[n >> 3] >> (n & 7)) & 1 == 1)
-
-    marked = F.arrow_udf(listed, "boolean")(slot(F.col(id_col))) & F.col(id_col).isNotNull()
-    return df.filter(marked), df.filter(~marked)
-
-
-def rows_with_ids(df: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose id is among ``ids``."""
-    listed = ids.select(F.col(ids.columns[0]).alias("_listed"))
-    near, _ = split_by_ids(df, id_col, ids)
-    return near.join(listed, F.col(id_col) == F.col("_listed"), "left_semi")

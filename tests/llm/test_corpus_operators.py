@@ -37,7 +37,7 @@ def documents(spark, texts):
 @pytest.fixture(scope="module")
 def odd_texts():
     rng = random.Random(5)
-    return [None, "", " \n ", "a", "é" * 50_000, words(rng, 30), words(rng, 30), "the " * 400, "\n".join(twins()), "\n".join([*twins(), twins()[0]])]
+    return [None, "", " \n ", "a", "é" * 50_000, words(rng, 30), words(rng, 30), "the " * 400]
 
 
 def twins() -> list[str]:
@@ -48,6 +48,10 @@ def twins() -> list[str]:
     return [first, first.translate({97: "b", 98: "a"})]
 
 
+def twin_texts() -> list[str]:
+    return ["\n".join(twins()), "\n".join([*twins(), twins()[0]])]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
@@ -63,7 +67,7 @@ def brute_measures(text):
 
 def test_ledger_measures_match_brute_force(odd_texts):
     rng = random.Random(1)
-    texts = odd_texts + ["".join(rng.choices("ab \n*é|", k=rng.randrange(120))) for _ in range(300)]
+    texts = odd_texts + twin_texts() + ["".join(rng.choices("ab \n*é|", k=rng.randrange(120))) for _ in range(300)]
     measured = quality_ledger.measure(pa.array(texts)).to_pylist()
     assert [tuple(m[name] for name in quality_ledger.MEASURES[:5]) for m in measured] == [brute_measures(t) for t in texts]
 
@@ -210,7 +214,7 @@ def test_token_counts_match_the_library(odd_texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library = token_counts.Tokenizer.from_file(path)
     rng = random.Random(10)
-    texts = [*odd_texts, "a<|endoftext|> b", "I'm İ ΣΑΣ 12"] + ["".join(rng.choices("ab'sé1 \n.ΣİǺ<|>日", k=40)) for _ in range(200)]
+    texts = [*odd_texts, *twin_texts(), "a<|endoftext|> b", "I'm İ ΣΑΣ 12"] + ["".join(rng.choices("ab'sé1 \n.ΣİǺ<|>日", k=40)) for _ in range(200)]
     with open(path, encoding="utf-8") as file:
         counted = token_counts.count_texts(pa.array(texts), file.read()).to_pylist()
     assert [c["n_tokens"] for c in counted] == [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
@@ -237,17 +241,21 @@ def test_huffman_lengths_keep_the_limit_and_fill_the_code():
     assert sum(2.0 ** -lengths[lengths > 0]) == 1
 
 
-def test_nearest_codes_match_brute_force(spark):
-    rng = random.Random(12)
-    codes = [rng.getrandbits(64) - (1 << 63) for _ in range(150)]
-    codes += codes[:5] * 8 + [None]
-    rows = spark.createDataFrame(list(enumerate(codes)), "id long, code long")
+@pytest.mark.parametrize("width", [5, 64, 100])
+def test_nearest_vectors_match_brute_force(spark, width):
+    rng = random.Random(width)
+    vectors = [[rng.gauss(0, 1) for _ in range(width)] for _ in range(150)]
+    vectors += vectors[:5] * 8 + [vectors[7][: width // 2], None, [None] * width, []]
+    rows = spark.createDataFrame([*enumerate(vectors), (3, vectors[3])], "id long, v array<double>")
+    codes = rows.select("id", hamming_search.sign_code(F.col("v")).alias("code"))
     found = {}
-    for r in hamming_search.nearest_codes(rows, F.col("id") % 50 == 0, k=4).collect():
+    for r in hamming_search.nearest_codes(codes, F.col("id") % 50 == 0, k=4).collect():
         found.setdefault(r["query_id"], {})[r["rank"]] = (r["distance"], r["neighbour_id"])
+    positive = {i: {j for j, x in enumerate(v) if x is not None and x > 0} for i, v in enumerate(vectors) if v is not None}
     for q in (0, 50, 100, 150):
-        truth = sorted(((codes[q] ^ c) % (1 << 64)).bit_count() * 1000 + i for i, c in enumerate(codes) if c is not None and i != q)[:4]
-        assert [found[q][k] for k in (1, 2, 3, 4)] == [divmod(t, 1000) for t in truth]
+        truth = sorted((len(positive[q] ^ own), i) for i, own in positive.items() if i != q)[:4]
+        assert [found[q][k] for k in (1, 2, 3, 4)] == truth
+    assert hamming_search.nearest_codes(codes.limit(0), F.lit(True)).count() == 0
 
 
 def test_preference_scores_on_held_out_labels(spark):
