@@ -28,8 +28,11 @@ def sign_code(vector: Column) -> Column:
 
 
 def _segments(n_codes: int, words: int) -> list[tuple[int, int, int]]:
-    """Word, first bit and width of each segment: about log2(n) bits, so that a value has few codes."""
-    m = max(2, round(WORD / max(4, n_codes.bit_length())))
+    """Word, first bit and width of each segment.
+
+    A value has some four codes: with wider segments most of the many more values to look up would have none.
+    """
+    m = max(2, round(WORD / max(4, n_codes.bit_length() - 3)))
     bounds = [WORD * i // m for i in range(m + 1)]
     return [(word, a, b - a) for word in range(words) for a, b in zip(bounds, bounds[1:], strict=False)]
 
