@@ -62,6 +62,13 @@ def checked_applications(spark: SparkSession, root: str) -> DataFrame:
     return staged
 
 
+def own_dated_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned applications with a date of their own; gaps in cohort and status stay open."""
+    raw = _sources(spark, root).applications
+    _validate_one("learner_opportunity_raw", raw.where(L.application_keep()), L.application_value_checks(), None, None)
+    return L.stage_applications(raw, L.ApplicationFills(None, None, None)).where("apply_date IS NOT NULL")
+
+
 def checked_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Typed cohorts; fails on a NULL or repeated kept cohort code or an unparseable value."""
     raw = _sources(spark, root).cohorts

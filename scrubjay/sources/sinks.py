@@ -44,10 +44,10 @@ def write_replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_new(df: DataFrame, root: str, name: str) -> str:
+def write_new(df: DataFrame, root: str, name: str, *partition_by: str) -> str:
     """Write ``df`` to a new folder of table ``name``; readers see it after ``switch_tables``."""
     folder = f"{name}/{uuid.uuid4().hex[:12]}"
-    df.write.parquet(table_dir(root, folder))
+    df.write.partitionBy(*partition_by).parquet(table_dir(root, folder))
     return folder
 
 
@@ -66,6 +66,23 @@ def current_folder(spark: SparkSession, root: str, name: str) -> str | None:
     return folder and table_dir(root, folder)
 
 
+def write_parts(df: DataFrame, root: str, name: str, part_col: str, parts: list[int]) -> dict[str, str]:
+    """Write ``df`` by the values of ``part_col``; what it returns makes ``switch_tables`` replace just these ``parts`` of table ``name``."""
+    folder = write_new(df.hint("rebalance", part_col), root, name, part_col)
+    rows = df.sparkSession.read.schema(df.schema).parquet(table_dir(root, folder))
+    written = {r[0] for r in rows.select(part_col).distinct().collect()}
+    # A part that has no rows any more has no folder.
+    return {f"{name}/{part}": f"{folder}/{part_col}={part}" if part in written else "" for part in parts}
+
+
+def read_parts(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All current parts of a table written by ``write_parts``."""
+    log = read_or_empty(spark, table_dir(root, LOG), LOG_SCHEMA).where(F.col("table_name").startswith(f"{name}/"))
+    folders = [r["folder"] for r in log.groupBy("table_name").agg(F.max_by("folder", "version").alias("folder")).collect()]
+    paths = [table_dir(root, folder) for folder in folders if folder]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_append(df: DataFrame, root: str, name: str) -> None:
     """Add ``df``'s rows to table ``name``, which the first call creates."""
     folder = current_folder(spark := df.sparkSession, root, name)
