@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubjay.llm.text_arrays import text_slices
-from scrubjay.llm.token_files import text_encoder
+from scrubjay.llm.token_files import MANY_REMEMBERED, text_encoder
 from scrubjay.llm.work_tables import in_small_batches, stored
 
 CAPACITY = 2048
@@ -226,7 +226,7 @@ def token_pieces(
         for batch in batches:
             row = 0
             for part in text_slices(batch.column("text")):
-                tokens, n = text_encoder(definition).ids(part)
+                tokens, n = text_encoder(definition, MANY_REMEMBERED).ids(part)
                 tokens = tokens.astype("<u4")
                 pieces = -(-n // capacity)
                 owner = np.repeat(np.arange(len(n)), pieces)

@@ -25,8 +25,12 @@ from scrubjay.llm.text_arrays import TextSlice, distinct_spans, split_words, tex
 from scrubjay.llm.work_tables import in_small_batches, stored
 
 END_ID = 0
-#: Pieces of text, and bytes of them, whose ids a worker remembers; it starts anew beyond.
-MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 1_000_000, 20_000_000
+#: Pieces of text whose ids a worker remembers, at about 250 bytes each; it starts anew beyond.
+MAX_REMEMBERED = 1_000_000
+#: The same for jobs that do little else in a worker than encode.
+MANY_REMEMBERED = 2_000_000
+#: Bytes that a remembered piece has on average at most.
+PIECE_BYTES = 20
 #: Pieces handed to the tokenizer at once: what it returns for each takes a hundred times the memory of its ids.
 AT_ONCE = 5_000
 #: White space other than the separators of words, or the start of a special token: what stands around these matters.
@@ -64,8 +68,9 @@ def text_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class TextEncoder:
     """Ids of texts as the tokenizers library gives them, each distinct piece of text encoded once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = MAX_REMEMBERED):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._limit = remembered
         self._drops_space = not self._encode([" "])[0]
         self._forget()
 
@@ -104,7 +109,7 @@ class TextEncoder:
         else:
             start, end, owner = text_units(part)
             pieces, each = distinct_spans(part, start, end)
-        if len(self._known) > MAX_REMEMBERED or self._bytes > MAX_REMEMBERED_BYTES:
+        if len(self._known) > self._limit or self._bytes > PIECE_BYTES * self._limit:
             self._forget()
         if new := [piece for piece in pieces if piece not in self._known]:
             self._learn(new)
@@ -138,8 +143,9 @@ class TextEncoder:
 
 
 @lru_cache(2)
-def text_encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
+def text_encoder(definition: str, remembered: int = MAX_REMEMBERED) -> TextEncoder:
+    """A worker's encoder, kept from task to task."""
+    return TextEncoder(definition, remembered)
 
 
 def token_length(text: Column, tokenizer_file: str) -> Column:
@@ -163,7 +169,7 @@ def _tokenized(docs: DataFrame, definition: str) -> DataFrame:
         for batch in batches:
             docs_of_batch, row = batch.column("doc_id"), 0
             for part in text_slices(batch.column("text")):
-                ids, per_text = text_encoder(definition).ids(part)
+                ids, per_text = text_encoder(definition, MANY_REMEMBERED).ids(part)
                 yield pa.record_batch({
                     "part": pa.array([partition], pa.int32()), "before": pa.array([before], pa.int64()),
                     "doc_ids": pa.array([docs_of_batch[row : row + len(part)].to_pylist()], pa.list_(pa.int64())),
