@@ -228,7 +228,8 @@ def stage_profiles(raw: DataFrame, fills: ProfileFills, profile: str = LITERAL)
     if profile == CORRECTED:
         degree = F.when(_missing("degree"), F.lit(None)).otherwise(degree)
         institution = F.when(_missing("institution"), F.lit(None)).otherwise(institution)
-        major = F.when(is_null_or_blank("major"), F.lit(None)).otherwise(major)
+        # A missing answer is filled, also where the junk list has its marker.
+        major = F.when(_missing("major"), F.lit(None)).otherwise(major)
         country = F.when(_missing("country"), F.lit(None)).otherwise(country)
     out = raw.select(
         key_part("learner_id").alias("learner_id"),

@@ -277,3 +277,10 @@ def test_empty_tables_give_empty_outputs(spark):
     fills = L.account_fills(raw)
     assert fills.gender_mode is None and fills.birthdate_median_days is None
     assert L.stage_accounts(raw, fills).count() == 0
+
+
+def test_profiles_corrected_fill_missing_majors_and_keep_junk_apart(spark):
+    rows = [("Learner#1", "BSC", "X", m, "Y") for m in ("Law", " law ", "null", " NULL ", "", None, "xyz", "Art")]
+    raw = spark.createDataFrame(rows, "learner_id string, degree string, institution string, major string, country string")
+    staged = L.stage_profiles(raw, L.profile_fills(raw, L.CORRECTED), L.CORRECTED)
+    assert sorted(r["major"] for r in staged.collect()) == ["ART"] + ["LAW"] * 6 + ["UNKNOWN"]
