@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.operators.audit import duplicate_groups, null_counts
+from scrubjay.operators.outliers import far_from_median
 from scrubjay.plans import campaigns as C
 from scrubjay.plans import metrics as M
 from scrubjay.session import new_workspace, prepare
@@ -161,3 +162,10 @@ def result_type_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_funnel_by_account(spark: SparkSession, root: str) -> DataFrame:
     return M.campaign_funnel_by_account(loaded_rows(spark, root))
+
+
+def unusual_campaign_days(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
+    """Days on which a campaign spent far more or less than it usually does."""
+    daily = loaded_rows(spark, root).groupBy("campaign_name", F.to_date("reporting_starts").alias("day")).agg(
+        F.sum("amount_spent_aed").cast("decimal(38,10)").alias("amount_spent"))
+    return far_from_median(daily, "campaign_name", "amount_spent", threshold).withColumnRenamed("usual", "usual_spent")

@@ -69,6 +69,14 @@ def own_dated_applications(spark: SparkSession, root: str) -> DataFrame:
     return L.stage_applications(raw, L.ApplicationFills(None, None, None)).where("apply_date IS NOT NULL")
 
 
+def created_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id`` and ``user_create_date`` of the cleaned accounts that have a creation date; no fill is computed."""
+    raw = _sources(spark, root).accounts
+    staged = L.stage_accounts(raw, L.NO_ACCOUNT_FILLS)
+    _validate_one("cognito_raw", raw.where(L.account_keep()), L.account_value_checks(), staged, "user_id")
+    return staged.select("user_id", "user_create_date").where("user_create_date IS NOT NULL")
+
+
 def checked_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Typed cohorts; fails on a NULL or repeated kept cohort code or an unparseable value."""
     raw = _sources(spark, root).cohorts
@@ -132,10 +140,11 @@ def counted_applications(spark: SparkSession, root: str, *by: str | Column) -> D
     return L.count_applications(staged_learners(spark, root), *by)
 
 
-def dated_applications(spark: SparkSession, root: str) -> DataFrame:
-    """The master rows that had a date of their own, counted per learner and ``month``."""
+def dated_applications(spark: SparkSession, root: str, by: Column | None = None) -> DataFrame:
+    """The master rows that had a date of their own, counted per learner and ``by`` (default: ``month``)."""
     src = _sources(spark, root)
-    return L.count_applications(L.with_own_dates(src, L.stage_all(src)), M.month_of("apply_date").alias("month"))
+    by = M.month_of("apply_date").alias("month") if by is None else by
+    return L.count_applications(L.with_own_dates(src, L.stage_all(src)), by)
 
 
 def build_master_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
