@@ -6,12 +6,15 @@ each raw table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions import parse as P
 from scrubjay.jobs.campaigns import raw_campaigns
 from scrubjay.jobs.learner import _sources, checked_accounts, checked_applications, checked_profiles, staged_learners
+from scrubjay.operators.dependencies import column_dependencies as dependencies_of
 from scrubjay.operators.stats import lower_median
 from scrubjay.plans import learner as L
 from scrubjay.plans import quality as Q
@@ -81,6 +84,12 @@ def raw_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     return Q.raw_missing_profile(_raw_tables(spark, root))
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the raw tables determine others, with the exceptions."""
+    found = [dependencies_of(df).select(F.lit(name).alias("table_name"), "*") for name, df in _raw_tables(spark, root).items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def imputation_counts(spark: SparkSession, root: str) -> DataFrame:
     return Q.imputation_counts(_sources(spark, root), raw_campaigns(spark, root))
 
