@@ -1,40 +1,29 @@
 """Licences of files: what a file states itself, else what its nearest ancestor directory says.
 
-Statements are compared with licence templates by the cosine of TF-IDF vectors.  Only
-words of the templates need a measured document frequency; any other word counts as
-the rarest possible.  Lines that name no licence term can't state a licence and are
-passed over.
+Lines, paragraphs and whole headers that name a licence term are compared with titles, notices, standard
+headers and full licence texts by the cosine of TF-IDF vectors.  Only words of the templates need a
+measured frequency; any other word counts as the rarest possible.  Text around a licence doesn't
+weaken it, because each paragraph and each run of them is compared by itself.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubjay.llm.licence_texts import TEMPLATES
 from scrubjay.llm.work_tables import in_small_batches, stored
 
-#: Notices by which files usually state a licence.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "MPL-2.0": "This source code is subject to the terms of the Mozilla Public License, version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
 SIMILARITY = 0.8
-TERMS = r"(?i)licen[sc]e|copyright|spdx"
+TERMS = r"(?i)licen[sc]e|copyright|spdx|permission|redistribut|warrant|public domain|creative commons|\b[al]?gpl"
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.\-_].*)?$"
 
@@ -46,6 +35,41 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def statements(text: str) -> Iterator[str]:
+    """The parts of a text that may state its licence.
+
+    These are each line with a licence term, alone and with the line after it (titles often go on there); each
+    paragraph with such a term; and each unbroken run of such paragraphs. Lines without
+    a letter or digit, as in comment frames, separate paragraphs.
+    """
+    header: list[str] = []
+    for filled, group in groupby(text.split("\n"), key=lambda line: _WORD.search(line) is not None):
+        if not filled:
+            continue
+        lines = list(group)
+        speaking = [i for i, line in enumerate(lines) if _TERM.search(line)]
+        for i in speaking:
+            yield lines[i]
+            if i + 1 < len(lines):
+                yield f"{lines[i]}\n{lines[i + 1]}"
+        if speaking:
+            header.append("\n".join(lines))
+            if len(lines) > 2:
+                yield header[-1]
+        elif header:
+            if len(header) > 1:
+                yield "\n".join(header)
+            header = []
+    if len(header) > 1:
+        yield "\n".join(header)
+
+
+def _speaking_texts(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    hits = pc.fill_null(pc.match_substring_regex(texts, TERMS), False)
+    for i in pc.indices_nonzero(hits).to_pylist():
+        yield i, texts[i].as_py()
+
+
 def document_frequencies(files: DataFrame, words: list[str]) -> tuple[int, dict[str, int]]:
     """Number of lines with a licence term, and in how many of them each of the words stands."""
     wanted = set(words)
@@ -53,9 +77,10 @@ def document_frequencies(files: DataFrame, words: list[str]) -> tuple[int, dict[
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         for batch in batches:
-            for line in _statements(batch.column("text")):
-                found.update(wanted & set(_words(line[1])))
-                found[""] += 1
+            for _, text in _speaking_texts(batch.column("text")):
+                for line in filter(_TERM.search, text.split("\n")):
+                    found.update(wanted & set(_words(line)))
+                    found[""] += 1
         yield pa.record_batch({"word": pa.array(list(found), pa.string()), "n": pa.array(list(found.values()), pa.int64())})
 
     rows = files.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect()
@@ -63,42 +88,53 @@ def document_frequencies(files: DataFrame, words: list[str]) -> tuple[int, dict[
     return counts.pop("", 0), counts
 
 
-def _statements(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """Position of the text and each of its lines with a licence term."""
-    hits = pc.fill_null(pc.match_substring_regex(texts, TERMS), False)
-    for i in pc.indices_nonzero(hits).to_pylist():
-        for line in texts[i].as_py().split("\n"):
-            if _TERM.search(line):
-                yield i, line
-
-
 class LicenceMatcher:
     """Cosine of TF-IDF vectors between statements and templates."""
 
-    def __init__(self, templates: Mapping[str, str], n: int, frequencies: Mapping[str, int]):
+    def __init__(self, templates: Mapping[str, Sequence[str]], n: int, frequencies: Mapping[str, int]):
         self._n, self._frequencies = n, dict(frequencies)
-        self._templates = {name: self._vector(text) for name, text in templates.items()}
+        self._names: list[str] = []
+        self._numbers: list[set[str]] = []
+        self._weights: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        for name, texts in templates.items():
+            for text in texts:
+                for word, weight in self._vector(text).items():
+                    self._weights[word].append((len(self._names), weight))
+                self._names.append(name)
+                self._numbers.append({w for w in _words(text) if w.isdigit()})
 
     def _vector(self, text: str) -> dict[str, float]:
         weights = {w: c * (1 + math.log((1 + self._n) / (1 + self._frequencies.get(w, 0)))) for w, c in Counter(_words(text)).items()}
         size = math.sqrt(sum(x * x for x in weights.values())) or 1.0
         return {w: x / size for w, x in weights.items()}
 
-    def best(self, text: str) -> tuple[float, str]:
-        own = self._vector(text)
-        return max((sum(own.get(w, 0.0) * x for w, x in t.items()), name) for name, t in self._templates.items())
+    def best(self, statement: str) -> tuple[float, int, str]:
+        """Similarity to the most similar template, how many different words the statement has, and the licence.
 
+        Only templates whose numbers all stand in the statement count, so versions aren't mixed up.
+        """
+        scores, own = [0.0] * len(self._names), self._vector(statement)
+        for word, weight in own.items():
+            for template, other in self._weights.get(word, ()):
+                scores[template] += weight * other
+        fitting = ((round(s, 6), name) for s, name, numbers in zip(scores, self._names, self._numbers) if numbers <= own.keys())
+        score, name = max(fitting, default=(0.0, ""))
+        return score, len(own), name
 
-def stated_licences(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
-    """``path, licence, score`` of the files with a statement like a template; the most similar one counts."""
-    n, frequencies = document_frequencies(files, [w for t in templates.values() for w in _words(t)])
+
+def stated_licences(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
+    """``path, licence, score`` of the files with a statement like a template.
+
+    The most similar statement counts; of equally similar ones the one with the most different words.
+    """
+    n, frequencies = document_frequencies(files, [w for texts in templates.values() for t in texts for w in _words(t)])
     matcher = LicenceMatcher(templates, n, frequencies)
 
     def scan(texts: pa.Array) -> pa.Array:
-        best: dict[int, tuple[float, str]] = {}
-        for i, line in _statements(texts):
-            best[i] = max(best.get(i, (0.0, "")), matcher.best(line))
-        rows = [{"score": best[i][0], "licence": best[i][1]} if i in best else None for i in range(len(texts))]
+        rows: list[dict | None] = [None] * len(texts)
+        for i, text in _speaking_texts(texts):
+            score, _, licence = max(map(matcher.best, statements(text)), default=(0.0, 0, ""))
+            rows[i] = {"score": score, "licence": licence}
         return pa.array(rows, pa.struct([("score", pa.float64()), ("licence", pa.string())]))
 
     scanned = files.select("path", F.arrow_udf(scan, "struct<score:double,licence:string>").asNondeterministic()("text").alias("s"))
@@ -106,7 +142,7 @@ def stated_licences(files: DataFrame, templates: Mapping[str, str] = TEMPLATES,
 
 
 def file_licences(
-    files: DataFrame, path_col: str = "path", text_col: str = "text", templates: Mapping[str, str] = TEMPLATES
+    files: DataFrame, path_col: str = "path", text_col: str = "text", templates: Mapping[str, Sequence[str]] = TEMPLATES
 ) -> DataFrame:
     """``path_col, licence, score, licence_path`` for every distinct path of ``files``.
 
@@ -114,7 +150,7 @@ def file_licences(
     file in its directory or the nearest one above.  All three are NULL where nothing
     is stated.  Of several licence files in a directory the most similar to its
     template speaks, then the first by path.  Paths are separated by ``/``; rows with a
-    NULL path are left out, a NULL text states nothing.
+    NULL path are left out, a NULL text states nothing, and an empty table gives an empty one.
     """
     plain = in_small_batches(files).select(F.col(path_col).alias("path"), F.col(text_col).alias("text")).filter("path is not null")
     best = F.max_by(F.struct("licence", "score"), F.struct("score", "licence"))

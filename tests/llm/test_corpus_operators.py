@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubjay.llm import (
-    components, domain_mixing, hamming_search, huffman, length_buckets, license_scan, near_duplicates,
+    components, domain_mixing, hamming_search, huffman, length_buckets, licence_texts, license_scan, near_duplicates,
     preference_scores, quality_ledger, queries, repeated_passages, token_counts, token_files,
 )
 
@@ -280,6 +280,28 @@ def test_licences_are_stated_or_inherited(spark):
     }
 
 
+def test_usual_licence_files_and_headers_are_told_apart(spark):
+    """The files are made up; the licence words in them are the usual ones."""
+    mit, bsd, isc = (licence_texts.TEMPLATES[name][-1] for name in ("MIT", "BSD-3-Clause", "ISC"))
+    apache, mpl = licence_texts.TEMPLATES["Apache-2.0"][-1], licence_texts.TEMPLATES["MPL-2.0"][2]
+    without_names = "\n\n".join(p for p in bsd.split("\n\n") if not p.startswith("Neither"))
+    commented = lambda text: "\n".join(f"# {line}" for line in text.split("\n"))
+    files = {
+        "mit": ("MIT", f"MIT License\n\nCopyright (c) 2020 Jo Example\n\n{mit}\n"), "mit header": ("MIT", f"{commented(mit)}\n\nimport os\n" + "x = 1\n" * 99),
+        "bsd": ("BSD-3-Clause", f"Copyright 2021, Example Ltd.\nAll rights reserved.\n\n{bsd}"), "bsd 2": ("BSD-2-Clause", f"Copyright 2021, Example Ltd.\n\n{without_names}"),
+        "isc": ("ISC", f"Copyright 2022 Jo Example\n\n{isc}"), "apache header": ("Apache-2.0", f"A tool.\n\n{commented(apache)}\npackage x"),
+        "gpl 2": ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nEveryone is permitted to copy"), "gpl 3": ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"),
+        "lgpl": ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nversion 3 of the GNU General Public License"),
+        "spdx": ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), "bsd title": ("BSD-3-Clause", "BSD 3-Clause License"), "mpl": ("MPL-2.0", mpl), "no version": ("GPL", "GNU General Public License"),
+        "mpl 1.1": ("MPL-1.1", "MOZILLA PUBLIC LICENSE\nVersion 1.1\n---"), "unknown version": (None, "Apache License, Version 9"),
+        "prose": (None, "You need permission and a driving licence.\nAll copyright is reserved."), "null": (None, None), "empty": (None, ""), "long line": (None, "licence " + "word " * 200_000),
+    }
+    table = spark.createDataFrame([(name, text) for name, (_, text) in files.items()], "path string, text string")
+    found = {r["path"]: r["licence"] for r in license_scan.file_licences(table).collect()}
+    assert found == {name: licence for name, (licence, _) in files.items()}
+    assert license_scan.file_licences(table.limit(0)).isEmpty()
+
+
 def test_empty_tables(spark, tokenizer_dir):
     docs = documents(spark, ["a"]).filter("doc_id < 0")
     labels = docs.select("doc_id", F.lit(1).alias("good"))
