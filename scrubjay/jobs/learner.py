@@ -40,26 +40,17 @@ def _validate_one(table: str, kept: DataFrame, checks: dict, staged: DataFrame |
 
 def checked_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned accounts; fails on untypeable kept values or a broken ``user_id`` key."""
-    raw = _sources(spark, root).accounts
-    staged = L.stage_accounts(raw, L.account_fills(raw))
-    _validate_one("cognito_raw", raw.where(L.account_keep()), L.account_value_checks(), staged, "user_id")
-    return staged
+    return L.stage_all(_sources(spark, root), tables=["cognito_raw"]).accounts
 
 
 def checked_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned learner profiles; fails when the extracted learner key is NULL or repeated."""
-    raw = _sources(spark, root).profiles
-    staged = L.stage_profiles(raw, L.profile_fills(raw))
-    _validate_one("user_data", raw, {}, staged, "learner_id")
-    return staged
+    return L.stage_all(_sources(spark, root), tables=["user_data"]).profiles
 
 
 def checked_applications(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned applications, repeats kept; fails on an unparseable kept date or status."""
-    raw = _sources(spark, root).applications
-    staged = L.stage_applications(raw, L.application_fills(raw))
-    _validate_one("learner_opportunity_raw", raw.where(L.application_keep()), L.application_value_checks(), None, None)
-    return staged
+    return L.stage_all(_sources(spark, root), tables=["learner_opportunity_raw"]).applications
 
 
 def own_dated_applications(spark: SparkSession, root: str) -> DataFrame:

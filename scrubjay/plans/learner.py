@@ -18,7 +18,9 @@ case, and turns unparseable values into fills; it fails only where a column has
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +42,7 @@ from scrubjay.sources.tables import MASTER_SCHEMA, STAGING_SCHEMAS, LearnerSourc
 LITERAL = "literal"
 CORRECTED = "corrected"
 PROFILES = (LITERAL, CORRECTED)
+LEARNER_TABLES = ("cognito_raw", "user_data", "learner_opportunity_raw", "cohort_raw", "opportunity_data")
 
 # Free-text answers to "major" that mean no answer; matched after trimming and lower-casing.
 JUNK_MAJORS = ("na", "n a", "nil", "not", "none", "no", "nou", "ntg", "xyz", "job", "hii", "hey", "null")
@@ -459,12 +462,21 @@ def stage_opportunities(raw: DataFrame, fills: OpportunityFills | None = None, p
 
 
 def problem_rows(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    if not checks:
-        return df.sparkSession.createDataFrame([], "table_name string, check string, n long")
-    agg = df.agg(*[F.count_if(c).alias(k) for k, c in checks.items()])
-    return agg.select(
-        F.explode(F.array(*[F.struct(F.lit(k).alias("check"), F.col(k).cast("long").alias("n")) for k in checks])).alias("p")
-    ).select(F.lit(table).alias("table_name"), "p.check", "p.n")
+    """(table_name, check, n): how many rows of ``df`` fail each check."""
+    return _as_rows(table, df, {k: F.count_if(c) for k, c in checks.items()})
+
+
+def keyed_problem_rows(table: str, kept: DataFrame, key: str, value: Column, checks: dict[str, Column]) -> DataFrame:
+    """``problem_rows`` and the check of key ``key``, staged as ``value``, from one scan."""
+    by_key = kept.groupBy(value.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(k) for k, c in checks.items()])
+    broken = F.count_if((F.col("_rows") > 1) | F.col("_key").isNull())
+    return _as_rows(table, by_key, {k: F.sum(k) for k in checks} | {f"bad_key_{key}": broken})
+
+
+def _as_rows(table: str, df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    agg = df.agg(*[m.cast("long").alias(k) for k, m in measures.items()])
+    return agg.select(F.explode(F.array(*[F.struct(F.lit(k).alias("check"), F.col(k).alias("n")) for k in measures])).alias("p")).select(
+        F.lit(table).alias("table_name"), "p.check", "p.n")
 
 
 def key_problem_rows(table: str, staged: DataFrame, key: str, allow_null: bool = False) -> DataFrame:
@@ -494,29 +506,24 @@ class StagedLearners:
         }
 
 
-def learner_problems(src: LearnerSources, staged: StagedLearners, profile: str = LITERAL) -> DataFrame:
-    """(table_name, check, n) for every value and key check of the five stages.
+def learner_problems(src: LearnerSources, staged: StagedLearners, profile: str = LITERAL, tables: Sequence[str] = LEARNER_TABLES) -> DataFrame:
+    """(table_name, check, n) for every value and key check of the stages of ``tables``.
 
     One Spark job evaluates all of them.  In the corrected profile a bad value
     becomes a fill where its column has one, so only the other columns are checked.
     """
-    parts = [
-        problem_rows("cognito_raw", src.accounts.where(account_keep(profile)), account_value_checks(profile)),
-        problem_rows("cohort_raw", src.cohorts.where(cohort_keep(profile)), cohort_value_checks(profile)),
-    ]
+    parts = {
+        "cognito_raw": lambda: keyed_problem_rows(
+            "cognito_raw", src.accounts.where(account_keep(profile)), "user_id", trim("user_id"), account_value_checks(profile)),
+        "user_data": lambda: key_problem_rows("user_data", staged.profiles, "learner_id"),
+        "cohort_raw": lambda: keyed_problem_rows(
+            "cohort_raw", src.cohorts.where(cohort_keep(profile)), "cohort_code", col("cohort_code"), cohort_value_checks(profile)),
+        "opportunity_data": lambda: key_problem_rows("opportunity_data", staged.opportunities, "opportunity_id"),
+    }
     if profile == LITERAL:
-        parts.append(problem_rows("learner_opportunity_raw", src.applications.where(application_keep(profile)),
-                                  application_value_checks()))
-    parts += [
-        key_problem_rows("cognito_raw", staged.accounts, "user_id"),
-        key_problem_rows("user_data", staged.profiles, "learner_id"),
-        key_problem_rows("cohort_raw", staged.cohorts, "cohort_code"),
-        key_problem_rows("opportunity_data", staged.opportunities, "opportunity_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts["learner_opportunity_raw"] = lambda: problem_rows(
+            "learner_opportunity_raw", src.applications.where(application_keep()), application_value_checks())
+    return reduce(DataFrame.unionByName, [part() for name, part in parts.items() if name in tables])
 
 
 def validate_learners(src: LearnerSources, staged: StagedLearners, profile: str = LITERAL) -> None:
@@ -563,69 +570,67 @@ def _kv(table: str, check: str, n: Column | None = None, v: Column | None = None
             (v if v is not None else F.lit(None)).cast("string").alias("v")]
 
 
-def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True) -> StagedLearners:
-    """Compute the fills and the five lazy staged tables, validating them unless told not to.
+def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True, tables: Sequence[str] = LEARNER_TABLES) -> StagedLearners:
+    """Compute the fills and the lazy staged tables, validating them unless told not to.
 
-    The literal profile needs two small jobs however many statistics there
-    are.  The first counts every vote of the three learner tables (their scans
-    run side by side) and, in the same job, evaluates all value and key
-    checks, the latest application date, the size of the birthdate histogram
-    and of the two lookup tables: none of these depends on a fill value.  The
-    second ranks the birthdate histogram.
+    The literal profile can stage just some ``tables``; the others are None. It needs two
+    small jobs however many statistics there are, and scans a table twice. The first job counts the votes of
+    all tables (their scans run side by side) and, in a second scan, evaluates all value and key checks
+    and the latest application date: none of these depends on a fill value. The second ranks the
+    birthdate histogram.
     """
     _check_profile(profile)
     if profile == CORRECTED:
         return _stage_all_corrected(src, validate)
-    acc_specs, prof_specs, app_specs = account_mode_specs(), profile_mode_specs(), application_mode_specs()
-    specs = {**acc_specs, **prof_specs, **app_specs}
     hist_key = "birthdate__hist"
-    counts = vote_counts([
-        (src.accounts, {**acc_specs, hist_key: ModeSpec(col("birthdate"), col("birthdate").isNotNull())}),
-        (src.profiles, prof_specs), (src.applications, app_specs),
-    ]).persist()
+    birthdates = {hist_key: ModeSpec(col("birthdate"), col("birthdate").isNotNull())}
+    voting = {
+        "cognito_raw": (lambda: src.accounts, account_mode_specs()),
+        "user_data": (lambda: src.profiles, profile_mode_specs()),
+        "learner_opportunity_raw": (lambda: src.applications, application_mode_specs()),
+    }
+    voting = {name: v for name, v in voting.items() if name in tables}
+    specs = {k: (name, spec) for name, (_, table_specs) in voting.items() for k, spec in table_specs.items()}
+    counts = vote_counts([(df(), s | (birthdates if name == "cognito_raw" else {})) for name, (df, s) in voting.items()]).persist()
     try:
-        winners = modes_from_counts(counts, specs, keep_raw=True)
+        winners = modes_from_counts(counts, {k: spec for k, (_, spec) in specs.items()}, keep_raw=True)
         names = list(specs) + [f"{n}__raw" for n in specs]
         parts = [
             winners.select(F.explode(F.array(*[F.struct(*_kv("modes", n, v=F.col(n))) for n in names])).alias("r"))
             .select("r.*"),
             counts.where(F.col("k") == hist_key).agg(F.sum("n").alias("t")).select(
                 *_kv("cognito_raw", "hist_total", n=F.col("t"))),
-            src.applications.agg(
-                F.max(F.when(_apply_date_present(), F.unix_micros(P.instant("apply_date")))).alias("m")
-            ).select(*_kv("learner_opportunity_raw", "latest_apply_micros", n=F.col("m"))),
         ]
         # Key columns and raw-value checks never depend on fills, so they are checked now.
-        key_view = StagedLearners(
-            accounts=stage_accounts(src.accounts, NO_ACCOUNT_FILLS),
-            profiles=stage_profiles(src.profiles, NO_PROFILE_FILLS),
-            applications=None,
-            cohorts=stage_cohorts(src.cohorts),
-            opportunities=stage_opportunities(src.opportunities),
+        staged = StagedLearners(
+            accounts=None, applications=None,
+            profiles=stage_profiles(src.profiles, NO_PROFILE_FILLS) if "user_data" in tables else None,
+            cohorts=stage_cohorts(src.cohorts) if "cohort_raw" in tables else None,
+            opportunities=stage_opportunities(src.opportunities) if "opportunity_data" in tables else None,
         )
-        for table, df in (("cohort_raw", key_view.cohorts), ("opportunity_data", key_view.opportunities)):
-            parts.append(df.agg(F.count(F.lit(1)).alias("c")).select(*_kv(table, "rows", n=F.col("c"))))
-        if validate:
-            problems = learner_problems(src, key_view, LITERAL)
-            parts.append(problems.select("table_name", "check", F.col("n").cast("long"), F.lit(None).cast("string").alias("v")))
-        job = parts[0]
-        for p in parts[1:]:
-            job = job.unionByName(p)
-        results = job.collect()
+        problems = []
+        if "learner_opportunity_raw" in tables:
+            # Every row with a date is kept, so one aggregate serves the checks and the latest date.
+            latest = F.max(F.when(_apply_date_present(), F.unix_micros(P.instant("apply_date"))))
+            checks = {k: F.count_if(c) for k, c in application_value_checks().items()} if validate else {}
+            problems.append(_as_rows("learner_opportunity_raw", src.applications.where(application_keep()), checks | {"latest_apply_micros": latest}))
+        others = [name for name in tables if name != "learner_opportunity_raw"]
+        if validate and others:
+            problems.append(learner_problems(src, staged, LITERAL, others))
+        parts += [p.select("table_name", "check", F.col("n").cast("long"), F.lit(None).cast("string").alias("v")) for p in problems]
+        results = reduce(DataFrame.unionByName, parts).collect()
         values = {(r["table_name"], r["check"]): (r["n"], r["v"]) for r in results}
         if validate:
             _raise_problems([r for r in results if r["check"].startswith("bad_") and r["n"]])
         total = values[("cognito_raw", "hist_total")][0] or 0
-        median_text = median_at(counts.where(F.col("k") == hist_key).select("v", "n"), total)
+        median_text = median_at(counts.where(F.col("k") == hist_key).select("v", "n"), total) if total else None
     finally:
         counts.unpersist()
 
     row = {n: values[("modes", n)][1] for n in names}
-    tables = {**{k: "cognito_raw" for k in acc_specs}, **{k: "user_data" for k in prof_specs},
-              **{k: "learner_opportunity_raw" for k in app_specs}}
-    for name, spec in specs.items():
+    for name, (table, spec) in specs.items():
         if spec.strict and row[f"{name}__raw"] is not None and row[name] is None:
-            raise ValidationError(tables[name], {f"{name}_unparseable": 1})
+            raise ValidationError(table, {f"{name}_unparseable": 1})
     median_days = _day_month_year_days(median_text)
     if median_text is not None and median_days is None:
         raise ValidationError("cognito_raw", {"birthdate_median_unparseable": 1})
@@ -633,19 +638,16 @@ def stage_all(src: LearnerSources, profile: str = LITERAL, validate: bool = True
     def as_int(v: str | None) -> int | None:
         return None if v is None else int(v)
 
-    af = AccountFills(row["gender_mode"], row["city_mode"], as_int(row["zip_mode"]), row["state_mode"],
-                      median_days, median_text, total)
-    pf = ProfileFills(row["degree_mode"], row["institution_mode"], row["major_mode"])
-    lf = ApplicationFills(row["cohort_mode"], as_int(row["status_mode"]),
-                          values[("learner_opportunity_raw", "latest_apply_micros")][0])
-    return StagedLearners(
-        accounts=stage_accounts(src.accounts, af),
-        profiles=stage_profiles(src.profiles, pf),
-        applications=stage_applications(src.applications, lf),
-        cohorts=key_view.cohorts,
-        opportunities=key_view.opportunities,
-        fills={"accounts": af, "profiles": pf, "applications": lf, "opportunities": None},
-    )
+    if "cognito_raw" in tables:
+        af = AccountFills(row["gender_mode"], row["city_mode"], as_int(row["zip_mode"]), row["state_mode"], median_days, median_text, total)
+        staged.accounts, staged.fills["accounts"] = stage_accounts(src.accounts, af), af
+    if "user_data" in tables:
+        pf = ProfileFills(row["degree_mode"], row["institution_mode"], row["major_mode"])
+        staged.profiles, staged.fills["profiles"] = stage_profiles(src.profiles, pf), pf
+    if "learner_opportunity_raw" in tables:
+        lf = ApplicationFills(row["cohort_mode"], as_int(row["status_mode"]), values[("learner_opportunity_raw", "latest_apply_micros")][0])
+        staged.applications, staged.fills["applications"] = stage_applications(src.applications, lf), lf
+    return staged
 
 
 def raise_problems_of(problems: DataFrame) -> None:
