@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from scrubjay.functions.text import col
 from scrubjay.jobs import learner as learner_jobs
 from scrubjay.jobs import quality as quality_jobs
@@ -41,3 +43,12 @@ def test_cohort_fills_add_up_to_the_staged_rows(spark, sf0001):
     staged = learner_jobs.checked_applications(spark, sf0001).groupBy("assigned_cohort").count().collect()
     assert {k: r.given + r.filled for k, r in found.items()} == {r[0]: r[1] for r in staged}
     assert sum(r.filled > 0 for r in found.values()) <= 1
+
+
+def test_reading_the_good_rows_shuffles_nothing_again(spark, capsys):
+    raw = spark.createDataFrame([("Learner#1", "A"), ("Learner#2", "B"), ("Learner#2", "C")], "learner_id string, degree string")
+    good, _ = Q.quarantine_rows("user_data", raw, F.lit(True), {}, col("learner_id"))
+    assert [tuple(r) for r in good.collect()] == [("Learner#1", "A")]
+    capsys.readouterr()
+    good.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
