@@ -11,14 +11,14 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from scrubjay.llm import huffman
 from scrubjay.llm.text_arrays import TextSlice, distinct_spans, split_words, text_slices
@@ -27,12 +27,25 @@ from scrubjay.llm.work_tables import in_small_batches, stored
 END_ID = 0
 #: Pieces of text, and bytes of them, whose ids a worker remembers; it starts anew beyond.
 MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 1_000_000, 20_000_000
-#: Pieces handed to the tokenizer at once: what it returns for each takes a hundred times the memory of its ids.
-AT_ONCE = 5_000
+#: A noncharacter that stands between pieces handed to the tokenizer together, and how many these are.
+BETWEEN, AT_ONCE = "\ufdd0", 50
 #: White space other than the separators of words, or the start of a special token: what stands around these matters.
 _OTHER_SPACE = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _UNSAFE = re.compile("[" + "".join(map(chr, _OTHER_SPACE)) + r"]|<\|")
 
+MARKS = ".,;:!?*#$%&)"
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK[list(MARKS.encode())] = True
+
+
+def cut_at_marks(part: TextSlice, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of the pieces, cut where a punctuation mark follows a letter, so that a word is the same with and without it."""
+    cut = np.flatnonzero(_LETTER[part.data[:-1]] & _MARK[part.data[1:]]) + 1
+    cut = cut[part.bounds[np.searchsorted(part.bounds, cut)] != cut]
+    start, end = (np.sort(np.concatenate([side, cut]), kind="stable") for side in (start, end))
+    return start, end, np.searchsorted(part.bounds, start, side="right") - 1
+
 
 def text_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text of pieces that a byte-level tokenizer encodes alike wherever they stand.
@@ -57,7 +70,7 @@ def text_units(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.concatenate([words.text, words.text[single], words.text, texts])
     some = ends > starts
     starts, ends, owner = starts[some], ends[some], owner[some]
-    order = np.argsort(starts)
+    order = np.argsort(starts, kind="stable")
     return starts[order], ends[order], owner[order]
 
 
@@ -65,8 +78,14 @@ class TextEncoder:
     """Ids of texts as the tokenizers library gives them, each distinct piece of text encoded once."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._drops_space = not self._encode([" "])[0]
+        self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
+        own, splitter = self._tokenizer.get_added_tokens_decoder().values(), self._tokenizer.pre_tokenizer
+        self._cuts_at_marks = bool(splitter) and all(splitter.pre_tokenize_str("a" + mark)[0][1] == (0, 1) for mark in MARKS) and not any(
+            re.search(f"[A-Za-z][{re.escape(MARKS)}]", token.content) for token in own)
+        # A special token splits a text before any other rule sees it, so each piece is encoded as if it stood alone.
+        self._tokenizer.add_special_tokens([AddedToken(BETWEEN, normalized=False)])
+        self._between = self._tokenizer.token_to_id(BETWEEN)
+        self._drops_space = not self._encode(" ")
         self._forget()
 
     def _forget(self) -> None:
@@ -75,22 +94,37 @@ class TextEncoder:
         self._begin, self._length = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._pool, self._filled = np.zeros(1 << 20, np.uint32), 0
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        parts = (texts[i : i + AT_ONCE] for i in range(0, len(texts), AT_ONCE))
-        return [e.ids for part in parts for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+    @cached_property
+    def _unchanged(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    def _encode(self, text: str) -> list[int]:
+        tokenizer = self._unchanged if BETWEEN in text else self._tokenizer
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and how many each has.  One call for many short texts takes half the time of a call for each."""
+        parts = []
+        for i in range(0, len(texts), AT_ONCE):
+            joined = BETWEEN.join([*texts[i : i + AT_ONCE], ""])
+            if joined.count(BETWEEN) == len(texts[i : i + AT_ONCE]):
+                parts.append(np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32))
+            else:
+                parts += [np.array([*self._encode(text), self._between], np.uint32) for text in texts[i : i + AT_ONCE]]
+        ids = np.concatenate(parts)
+        ends = np.flatnonzero(ids == self._between)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _learn(self, pieces: list[bytes]) -> None:
         texts = [piece.decode() for piece in pieces]
-        encoded = self._encode(texts)
-        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(length.sum()))
+        ids, length = self._encode_pieces(texts)
         while self._filled + len(ids) > len(self._pool):
             self._pool = np.append(self._pool, np.zeros(len(self._pool), np.uint32))
         self._pool[self._filled : self._filled + len(ids)] = ids
         begin = self._filled + np.cumsum(length) - length
         self._filled += len(ids)
         # A length of -1 marks a piece that must be encoded with its surroundings.
-        if not self._drops_space:
+        if not self._drops_space and _UNSAFE.search("".join(texts)):
             length[[bool(_UNSAFE.search(t)) for t in texts]] = -1
         self._known.update(zip(pieces, range(len(self._length), len(self._length) + len(pieces)), strict=True))
         self._bytes += sum(map(len, pieces))
@@ -100,10 +134,12 @@ class TextEncoder:
         """The remembered piece and the text of every piece of a slice; new pieces are encoded."""
         if self._drops_space:
             words = split_words(part)
-            pieces, each, owner = words.distinct, words.code, words.text
+            start, end, owner = words.start, words.end, words.text
         else:
             start, end, owner = text_units(part)
-            pieces, each = distinct_spans(part, start, end)
+        if self._cuts_at_marks:
+            start, end, owner = cut_at_marks(part, start, end)
+        pieces, each = distinct_spans(part, start, end)
         if len(self._known) > MAX_REMEMBERED or self._bytes > MAX_REMEMBERED_BYTES:
             self._forget()
         if new := [piece for piece in pieces if piece not in self._known]:
@@ -117,7 +153,7 @@ class TextEncoder:
         whole = np.unique(owner[length < 0])
         out = np.bincount(owner, weights=np.maximum(length, 0), minlength=len(part)).astype(np.int64)
         texts = [part.data[part.bounds[i] : part.bounds[i + 1]].tobytes().decode() for i in whole]
-        out[whole] = [len(ids) for ids in self._encode(texts)]
+        out[whole] = [len(self._encode(text)) for text in texts]
         return out
 
     def ids(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +167,7 @@ class TextEncoder:
         before = np.cumsum(length) - length
         ids = self._pool[np.repeat(self._begin[unit] - before, length) + np.arange(int(length.sum()))]
         texts = [data[part.bounds[i] : part.bounds[i + 1]].decode() for i in whole]
-        for i, own in zip(whole[::-1].tolist(), self._encode(texts)[::-1], strict=True):
+        for i, own in zip(whole[::-1].tolist(), map(self._encode, texts[::-1]), strict=True):
             ids = np.insert(ids, int(per_text[:i].sum()), np.array(own, np.uint32))
             per_text[i] = len(own)
         return np.insert(ids, np.cumsum(per_text), np.uint32(END_ID)), per_text + 1

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm import (
     components, domain_mixing, hamming_search, huffman, length_buckets, licence_texts, license_scan, near_duplicates,
-    preference_scores, quality_ledger, queries, repeated_passages, token_counts, token_files,
+    preference_scores, quality_ledger, queries, repeated_passages, text_arrays, token_counts, token_files,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -234,6 +234,24 @@ def test_token_files_round_trip(spark, tmp_path, odd_texts, tokenizer_dir):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_mark_follows(tokenizer_dir, name):
+    path = os.path.join(tokenizer_dir, name)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    library = token_files.Tokenizer.from_file(path)
+    rng = random.Random(12)
+    # Made-up texts, some with the noncharacter that the encoder puts between pieces.
+    texts = ["", " word, word. word! word#** word", "", "word", ".", "a\ufdd0b c\ufdd0", "x<|endoftext|>, y"]
+    texts += ["".join(rng.choices("ab's.,?é1 \n.ΣİǺ<|>)日\u0301\ufdd0", k=40)) for _ in range(200)]
+    (part,) = text_arrays.text_slices(pa.array(texts))
+    ids, n = encoder.ids(part)
+    expected = [[*library.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert [own.tolist() for own in np.split(ids, np.cumsum(n)[:-1])] == expected
+    assert encoder.lengths(part).tolist() == [len(own) - 1 for own in expected]
+    assert not {b" word,", b"word,", b" word.", b"word!"} & set(encoder._known)
+
+
 def test_huffman_lengths_keep_the_limit_and_fill_the_code():
     counts = np.array([2**i for i in range(40)] + [0])
     lengths = huffman.code_lengths(counts)
