@@ -231,7 +231,8 @@ def _links(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     of the corpus.  Members unlike their leader are then held against its other members.
     """
     pairs = stored(_with_leaders(_shared_buckets(texts)), "leader-pairs")
-    ids = pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
+    # Stored, so that the planner knows how few they are and need not shuffle all documents to find their texts.
+    ids = stored(pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct(), "candidate-ids")
     needed = stored(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     compared = stored(_compared(pairs, needed, similarity), "compared")
     missed = _missed_by_leaders(compared, texts, needed, similarity)
