@@ -234,6 +234,23 @@ def test_token_files_round_trip(spark, tmp_path, odd_texts, tokenizer_dir):
         start += len(ids)
 
 
+def test_candidate_texts_are_found_by_stored_ids(spark, monkeypatch, capsys):
+    write, plans = near_duplicates.stored, {}
+
+    def noted(df, label):
+        capsys.readouterr()
+        df.explain(True)
+        plans[label] = capsys.readouterr().out
+        return write(df, label)
+
+    monkeypatch.setattr(near_duplicates, "stored", noted)
+    text = words(random.Random(13), 200)
+    classes = near_duplicates.near_duplicate_classes(documents(spark, [text, text + " more", words(random.Random(14), 200)]))
+    assert {r["doc_id"]: r["class_id"] for r in classes.collect()} == {0: 0, 1: 0, 2: 2}
+    # Ids that are still to be computed have no known size, and all documents would be shuffled for them.
+    assert "LeftSemi" in plans["candidate-texts"] and "explode" not in plans["candidate-texts"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_a_word_is_encoded_once_whatever_mark_follows(tokenizer_dir, name):
     path = os.path.join(tokenizer_dir, name)
