@@ -106,3 +106,16 @@ def test_update_rewrites_only_parts_with_changed_learners(spark, sf0001, tmp_pat
         master_parts.update_master(twice, target)
     assert [tuple(r) for r in master_parts.update_master(before, target).collect()] == [(applicant, "gone")]
     assert master_parts.stored_rows(spark, target).where(F.col("learner_id") == applicant).isEmpty()
+
+
+def test_update_joins_waiting_applications_without_reading_applications_again(spark, sf0001, tmp_path):
+    target, now = str(tmp_path / "master"), LearnerSources(spark, sf0001)
+    applicant = learner.master_rows(spark, sf0001).agg(F.max("learner_id")).first()[0]
+    before = LearnerSources(spark, sf0001, {"cognito_raw": now.accounts.where(F.trim("user_id") != applicant)})
+    master_parts.update_master(before, target, "first")
+    # Made-up applications with an unreadable date: cleaning them again would fail.
+    unread = now.applications.withColumn("apply_date", F.lit("no date"))
+    master_parts.update_master(LearnerSources(spark, sf0001, {"learner_opportunity_raw": unread}), target, "second")
+    rows = master_parts.marked_rows(spark, target, "second").collect()
+    assert Counter(tuple(r)[:-1] for r in rows) == Counter(map(tuple, learner.master_rows(spark, sf0001).collect()))
+    assert {(r["learner_id"] == applicant, r["change"]) for r in rows} == {(True, "new"), (False, "same")}
